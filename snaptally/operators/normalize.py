@@ -51,3 +51,7 @@ SNAPSHOT_FACTS_SQL = """
 SELECT DISTINCT precinct, ts, id, totalvotes, biden, trump, filestamp
 FROM tally_feed WHERE geo IS NOT NULL AND length(geo) > 0
 """
+
+LOAD_FEED_SQL = """
+SELECT *, CAST(ts AS DATE) AS day FROM tally_feed
+"""

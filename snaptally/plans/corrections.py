@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snaptally.functions import leader, null_safe_join, winning_pct
 from snaptally.operators import corrections as C
 from snaptally.operators.latest import pick_latest
-from snaptally.operators.normalize import dimension_keys, precinct_dimension, snapshot_facts
+from snaptally.operators.normalize import precinct_dimension, snapshot_facts
 from snaptally.plans.output import new_version_path, write_table
 from snaptally.sources import read_feed, read_requests
 from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS
@@ -24,17 +24,24 @@ BATCHES = ("vote_moves", "fact_inserts", "fact_updates", "fact_deletes",
            "precinct_inserts", "precinct_updates", "precinct_deletes")
 
 
-def run_batch(spark: SparkSession, base: str, batch: str) -> C.BatchResult:
-    """Validate and apply one request batch against the base built from the feed."""
+def base_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The raw feed and the facts and dimension built from its clean rows."""
     feed = read_feed(spark, base)
+    return feed, snapshot_facts(feed), precinct_dimension(feed)
+
+
+def run_batch(spark: SparkSession, base: str, batch: str,
+              tables: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> C.BatchResult:
+    """Validate and apply one request batch against the base built from the feed."""
+    feed, facts, dim = tables or base_tables(spark, base)
     req = read_requests(spark, base, batch)
     if batch == "vote_moves":
         return C.move_votes(feed, req)
-    facts, dim = snapshot_facts(feed), precinct_dimension(feed)
+    keys = dim.select("precinct").distinct()
     if batch == "fact_inserts":
-        return C.insert_facts(facts, dimension_keys(feed), req)
+        return C.insert_facts(facts, keys, req)
     if batch == "fact_updates":
-        return C.update_facts(facts, dimension_keys(feed), req)
+        return C.update_facts(facts, keys, req)
     if batch == "fact_deletes":
         return C.delete_facts(facts, req)
     if batch == "precinct_inserts":
@@ -52,16 +59,27 @@ _TABLE_OF = {"vote_moves": "feed", "fact_inserts": "facts", "fact_updates": "fac
 
 
 def apply_and_write(spark: SparkSession, base: str, batch: str) -> DataFrame:
-    """Run one batch and write its outputs; return the new table as written."""
-    res = run_batch(spark, base, batch)
+    """Run one batch and write its outputs; return the new table as written.
+
+    The base tables are persisted for the duration so the feed-wide distinct
+    that builds them runs once, not once per output.
+    """
+    feed, facts, dim = base_tables(spark, base)
+    held = [facts.persist(), dim.persist()] if batch != "vote_moves" else []
+    res = run_batch(spark, base, batch, (feed, facts, dim))
     table = _TABLE_OF[batch]
-    write_table(res.rejected, new_version_path(spark, f"{batch}_rejected"))
-    if res.log is not None:
-        write_table(res.log, new_version_path(spark, f"{batch}_log"))
-    if res.extra is not None:
-        write_table(res.extra, new_version_path(spark, "facts"), partition_by_day=True)
-    return write_table(res.table, new_version_path(spark, table),
-                       partition_by_day=table in ("facts", "feed"))
+    try:
+        out = write_table(res.table, new_version_path(spark, table),
+                          partition_by_day=table in ("facts", "feed"))
+        if res.extra is not None:
+            write_table(res.extra, new_version_path(spark, "facts"), partition_by_day=True)
+        if res.log is not None:
+            write_table(res.log, new_version_path(spark, f"{batch}_log"))
+        write_table(res.rejected, new_version_path(spark, f"{batch}_rejected"))
+    finally:
+        for df in held:
+            df.unpersist()
+    return out
 
 
 def move_votes_validation(spark, base):
@@ -146,11 +164,11 @@ def correction_rejections(spark, base):
 
 def change_log_reconciliation(spark, base):
     """Per fact/dimension batch: does base +/- log reproduce the new table?"""
-    feed = read_feed(spark, base)
-    facts, dim = snapshot_facts(feed), precinct_dimension(feed)
+    tables = base_tables(spark, base)
+    _, facts, dim = tables
     out = None
     for batch in BATCHES[1:]:
-        res = run_batch(spark, base, batch)
+        res = run_batch(spark, base, batch, tables)
         is_fact = batch.startswith("fact")
         cols = list(FACT_COLUMNS if is_fact else DIM_COLUMNS)
         new_values = None

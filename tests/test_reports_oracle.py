@@ -6,11 +6,17 @@ import pytest
 
 from snaptally.operators import latest, normalize, quality, rollups, series
 from snaptally.plans import analytics as A
+from snaptally.plans import loading as LD
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
 CASES = [
     ("clean_feed", A.clean_feed, normalize.CLEAN_FEED_SQL),
+    ("precinct_dimension", LD.precinct_dimension, normalize.PRECINCT_DIMENSION_SQL),
+    ("snapshot_facts", LD.snapshot_facts, normalize.SNAPSHOT_FACTS_SQL),
+    ("normalize_feed", LD.normalize_feed, normalize.SNAPSHOT_FACTS_SQL),
+    ("feed_incremental_load", LD.feed_incremental_load, normalize.SNAPSHOT_FACTS_SQL),
+    ("load_feed", LD.load_feed, normalize.LOAD_FEED_SQL),
     ("latest_snapshot", A.latest_snapshot, latest.LATEST_SNAPSHOT_SQL),
     ("precinct_winner", A.precinct_winner, latest.PRECINCT_WINNER_SQL),
     ("rank_overall", A.rank_overall, latest.RANK_OVERALL_SQL),
