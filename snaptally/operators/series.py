@@ -173,7 +173,12 @@ def locality_series(feed: DataFrame) -> DataFrame:
 
 def total_regressions(feed: DataFrame) -> DataFrame:
     """Snapshots whose feed-wide total fell below the previous snapshot's."""
-    t = _with_previous(snapshot_totals(feed).select("ts", "totalvotes"))
+    return regressions_of_totals(snapshot_totals(feed))
+
+
+def regressions_of_totals(totals: DataFrame) -> DataFrame:
+    """Regressions from a per-snapshot totals table (ts, totalvotes)."""
+    t = _with_previous(totals.select("ts", "totalvotes"))
     return t.where(F.col("totalvotes") < F.col("prev_total")).select(
         "ts", "prev_ts", F.col("totalvotes").alias("total"), "prev_total",
         (F.col("prev_total") - F.col("totalvotes")).alias("drop"))
@@ -481,3 +486,30 @@ times AS (SELECT DISTINCT ts FROM tally_feed WHERE ts IS NOT NULL)
 SELECT precinct, last_ts, (SELECT count(*) FROM times WHERE times.ts > last.last_ts) AS n_missed
 FROM last WHERE last_ts < (SELECT max(ts) FROM tally_feed)
 """
+
+SNAPSHOT_TOTALS_SQL = """
+SELECT ts, count(*) AS n_rows, CAST(sum(totalvotes) AS BIGINT) AS totalvotes,
+  CAST(sum(biden) AS BIGINT) AS biden, CAST(sum(trump) AS BIGINT) AS trump
+FROM tally_feed WHERE ts IS NOT NULL GROUP BY ts
+"""
+
+STREAM_LATEST_STATE_SQL = """
+SELECT id, ts, state, locality, precinct, geo, totalvotes, biden, trump, filestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY precinct ORDER BY ts DESC NULLS LAST,
+      filestamp DESC NULLS LAST, totalvotes DESC NULLS LAST, biden DESC NULLS LAST,
+      trump DESC NULLS LAST, id DESC NULLS LAST, state DESC NULLS LAST,
+      locality DESC NULLS LAST, geo DESC NULLS LAST) AS rn
+  FROM tally_feed WHERE precinct IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1
+"""
+
+STREAM_QUALITY_GATE_SQL = """
+SELECT *, CASE
+  WHEN precinct IS NULL OR ts IS NULL THEN 'missing_key'
+  WHEN ts < TIMESTAMP '2020-11-03 00:00:00' OR ts > TIMESTAMP '2020-11-11 23:59:59'
+    THEN 'out_of_range'
+  WHEN totalvotes IS NULL OR biden IS NULL OR trump IS NULL THEN 'missing_count'
+  WHEN totalvotes < biden + trump THEN 'short_total'
+  WHEN geo IS NULL OR length(geo) = 0 THEN 'empty_geo'
+END AS reason
+FROM tally_feed
+"""

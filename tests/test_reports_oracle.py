@@ -7,6 +7,7 @@ import pytest
 from snaptally.operators import latest, normalize, quality, rollups, series
 from snaptally.plans import analytics as A
 from snaptally.plans import loading as LD
+from snaptally.streaming import jobs as ST
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -17,6 +18,12 @@ CASES = [
     ("normalize_feed", LD.normalize_feed, normalize.SNAPSHOT_FACTS_SQL),
     ("feed_incremental_load", LD.feed_incremental_load, normalize.SNAPSHOT_FACTS_SQL),
     ("load_feed", LD.load_feed, normalize.LOAD_FEED_SQL),
+    ("stream_clean_feed", ST.stream_clean_feed, normalize.CLEAN_FEED_SQL),
+    ("stream_snapshot_totals", ST.stream_snapshot_totals, series.SNAPSHOT_TOTALS_SQL),
+    ("stream_regression_alerts", ST.stream_regression_alerts, series.TOTAL_REGRESSIONS_SQL),
+    ("stream_lead_changes", ST.stream_lead_changes, series.LEAD_CHANGES_SQL),
+    ("stream_latest_state", ST.stream_latest_state, series.STREAM_LATEST_STATE_SQL),
+    ("stream_quality_gate", ST.stream_quality_gate, series.STREAM_QUALITY_GATE_SQL),
     ("latest_snapshot", A.latest_snapshot, latest.LATEST_SNAPSHOT_SQL),
     ("precinct_winner", A.precinct_winner, latest.PRECINCT_WINNER_SQL),
     ("rank_overall", A.rank_overall, latest.RANK_OVERALL_SQL),
