@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.operators import latest, normalize, quality, rollups, series
+from snaptally.operators import approx, latest, normalize, quality, rollups, series
 from snaptally.sources import read_feed, read_requests
 
 
@@ -239,3 +239,19 @@ def snapshot_at(spark, base, t=None):
 def cleaning_audit(spark, base):
     """Rows removed by cleaning, by reason."""
     return quality.cleaning_audit(_feed(spark, base))
+
+
+# Approximate answers.
+def approx_latest_total_quantiles(spark, base):
+    """Approximate quantiles of latest precinct totals per locality."""
+    return approx.approx_latest_total_quantiles(_feed(spark, base))
+
+
+def approx_distinct_precincts_per_snapshot(spark, base):
+    """Approximate distinct precincts per snapshot (exact when small)."""
+    return approx.approx_distinct_precincts_per_snapshot(_feed(spark, base))
+
+
+def approx_percent_rank(spark, base):
+    """Percentile position of each precinct's latest total."""
+    return approx.approx_percent_rank(_feed(spark, base))

@@ -193,3 +193,28 @@ def winners_after_moves(spark, base):
     j = null_safe_join(after, before, ["precinct"], "left")
     return j.select("precinct", "winner", "winning_pct", "totalvotes",
                     (~F.col("winner").eqNullSafe(F.col("__before"))).alias("changed"))
+
+
+def sequential_move_replay(spark, base):
+    """The feed after applying vote moves one at a time in request order.
+
+    Writes each request's outcome and the final feed as new versions.
+    """
+    from snaptally.operators.replay import replay_moves
+    table, outcomes = replay_moves(read_feed(spark, base), read_requests(spark, base, "vote_moves"))
+    write_table(outcomes, new_version_path(spark, "vote_moves_replay_outcomes"))
+    return write_table(table, new_version_path(spark, "feed"), partition_by_day=True)
+
+
+def sequential_dimension_replay(spark, base):
+    """The dimension after applying precinct updates one at a time.
+
+    Writes each request's outcome and the change log of overwritten rows.
+    """
+    from snaptally.operators.replay import replay_dimension_updates
+    _, facts, dim = base_tables(spark, base)
+    table, log, outcomes = replay_dimension_updates(
+        dim, facts, read_requests(spark, base, "precinct_updates"))
+    write_table(outcomes, new_version_path(spark, "precinct_updates_replay_outcomes"))
+    write_table(log, new_version_path(spark, "precinct_updates_replay_log"))
+    return write_table(table, new_version_path(spark, "dimension"))
