@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.operators import approx, latest, normalize, quality, rollups, series
+from snaptally.operators import approx, forecast, latest, normalize, quality, rollups, series
 from snaptally.sources import read_feed, read_requests
 
 
@@ -255,3 +255,19 @@ def approx_distinct_precincts_per_snapshot(spark, base):
 def approx_percent_rank(spark, base):
     """Percentile position of each precinct's latest total."""
     return approx.approx_percent_rank(_feed(spark, base))
+
+
+# Forecasts and anomaly scores.
+def turnout_forecast_by_locality(spark, base):
+    """Forecast of each locality's final total from its growth so far."""
+    return forecast.turnout_forecast_by_locality(_feed(spark, base))
+
+
+def projected_final_margin(spark, base):
+    """Projected final share and margin of precincts still counting."""
+    return forecast.projected_final_margin(_feed(spark, base))
+
+
+def snapshot_anomaly_scores(spark, base):
+    """Anomaly scores of snapshot gains and precinct report changes."""
+    return forecast.snapshot_anomaly_scores(_feed(spark, base))
