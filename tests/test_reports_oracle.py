@@ -69,8 +69,7 @@ CASES = [
     ("two_candidate_rows", A.two_candidate_rows, quality.TWO_CANDIDATE_ROWS_SQL),
     ("snapshot_at", A.snapshot_at, quality.SNAPSHOT_AT_SQL),
     ("cleaning_audit", A.cleaning_audit, quality.CLEANING_AUDIT_SQL),
-    ("quality_report", lambda s, b: quality.quality_report(A._feed(s, b)),
-     quality.QUALITY_REPORT_SQL),
+    ("quality_report", LD.quality_report, quality.QUALITY_REPORT_SQL),
 ]
 
 # Positions among rows equal in every ordering key may come in any order, so
