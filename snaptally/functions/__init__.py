@@ -1,6 +1,7 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from snaptally.functions.columns import (
+    broadcast_if_small,
     contains_word,
     dedupe_requests,
     first_failing,
@@ -12,6 +13,7 @@ from snaptally.functions.columns import (
 from snaptally.functions.ordering import ordered_position, rank_desc
 
 __all__ = [
+    "broadcast_if_small",
     "contains_word", "dedupe_requests", "first_failing", "leader",
     "null_safe_join", "outside_count", "ordered_position", "rank_desc",
     "winning_pct",

@@ -76,3 +76,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: repeated request rows are identical copies."""
     return requests.dropDuplicates(["request_id"])
+
+
+# Row limit under which a request-sized table is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is checked first (one small job), so only tables of a proven
+    size are shipped to every task; larger ones are joined by shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -5,30 +5,71 @@ value is first counted per distinct value (a hash aggregate with map-side
 combine), the running count over those distinct values gives each value's
 offset, and only rows that share a value are numbered by a window, so no
 task ever holds more than one value's rows.
+
+Keys that may be NULL are carried as two non-NULL columns (a NULL flag and
+the value with NULL replaced), so the numbering window, the histogram and
+the join back all hash the same plain columns and the big side is shuffled
+once.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FILL = {
+    T.StringType: "",
+    T.TimestampNTZType: _dt.datetime(1970, 1, 1),
+    T.TimestampType: _dt.datetime(1970, 1, 1),
+    T.DateType: _dt.date(1970, 1, 1),
+    T.BooleanType: False,
+}
+
+
+def _fill_for(dtype: T.DataType):
+    for cls, v in _FILL.items():
+        if isinstance(dtype, cls):
+            return v
+    return 0
+
 
-from snaptally.functions.columns import null_safe_join
+def _encode(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add (NULL flag, filled value) columns for each key; return their names."""
+    names = []
+    for c in cols:
+        n, v = f"__n_{c}", f"__k_{c}"
+        df = df.withColumn(n, F.col(c).isNull()).withColumn(
+            v, F.coalesce(F.col(c), F.lit(_fill_for(df.schema[c].dataType))))
+        names += [n, v]
+    return df, names
 
 
-def _sort(c: Column, desc: bool, nulls_first: bool) -> Column:
-    if desc:
-        return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
-    return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+def _order(value: str, desc: bool, nulls_first: bool) -> list[Column]:
+    n, v = F.col(f"__n_{value}"), F.col(f"__k_{value}")
+    return [n.desc() if nulls_first else n.asc(), v.desc() if desc else v.asc()]
 
 
-def _offsets(df: DataFrame, partition_by: list[str], value: str, desc: bool,
-             nulls_first: bool) -> DataFrame:
-    """Per (partition, value): how many rows sort strictly before the value."""
-    hist = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy(_sort(F.col(value), desc, nulls_first)) if not partition_by else \
-        Window.partitionBy(*partition_by).orderBy(_sort(F.col(value), desc, nulls_first))
-    w = w.rowsBetween(Window.unboundedPreceding, -1)
-    return hist.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
+def _positions(df: DataFrame, parts: list[str], value: str, desc: bool, nulls_first: bool,
+               tiebreak: list[Column] | None, name: str, rank_only: bool) -> DataFrame:
+    enc, part_keys = _encode(df, parts)
+    enc, value_keys = _encode(enc, [value])
+    keys = part_keys + value_keys
+    hist = enc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    w = (Window.partitionBy(*part_keys) if part_keys else Window.partitionBy()) \
+        .orderBy(*_order(value, desc, nulls_first)) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    off = hist.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
+    if rank_only:
+        out = enc.join(off, keys).withColumn(name, (F.col("__before") + 1).cast("int"))
+    else:
+        within = Window.partitionBy(*keys).orderBy(*(tiebreak or [F.lit(1)]))
+        numbered = enc.withColumn("__k", F.row_number().over(within))
+        out = numbered.join(off, keys).withColumn(
+            name, (F.col("__before") + F.col("__k")).cast("int")).drop("__k")
+    return out.drop("__before", *keys)
 
 
 def rank_desc(df: DataFrame, value: str, partition_by: list[str] | None = None,
@@ -38,10 +79,7 @@ def rank_desc(df: DataFrame, value: str, partition_by: list[str] | None = None,
     rank = 1 + rows of the partition with a strictly greater value; NULL
     values share the rank after all others.  Ties share a rank and leave gaps.
     """
-    parts = list(partition_by or [])
-    off = _offsets(df, parts, value, desc=True, nulls_first=False)
-    off = off.withColumn(name, (F.col("__before") + 1).cast("int")).drop("__before")
-    return null_safe_join(df, off, parts + [value])
+    return _positions(df, list(partition_by or []), value, True, False, None, name, True)
 
 
 def ordered_position(df: DataFrame, partition_by: list[str], value: str,
@@ -51,10 +89,4 @@ def ordered_position(df: DataFrame, partition_by: list[str], value: str,
 
     Rows equal in value and tiebreak get consecutive numbers in any order.
     """
-    parts = list(partition_by)
-    off = _offsets(df, parts, value, desc, nulls_first)
-    w = Window.partitionBy(*parts, value).orderBy(*(tiebreak or [F.lit(1)]))
-    numbered = df.withColumn("__k", F.row_number().over(w))
-    out = null_safe_join(numbered, off, parts + [value])
-    return out.withColumn(name, (F.col("__before") + F.col("__k")).cast("int")) \
-        .drop("__before", "__k")
+    return _positions(df, list(partition_by), value, desc, nulls_first, tiebreak, name, False)

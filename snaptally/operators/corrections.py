@@ -19,7 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.functions import dedupe_requests, first_failing, null_safe_join, outside_count
+from snaptally.functions import (
+    broadcast_if_small,
+    dedupe_requests,
+    first_failing,
+    null_safe_join,
+    outside_count,
+)
 from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, LOCALITY_MAX_LEN, STATE_MAX_LEN
 
 
@@ -59,6 +65,17 @@ def _short(total="totalvotes", b="biden", t="trump") -> Column:
     return F.col(total) < F.col(b) + F.col(t)
 
 
+def _matching(table: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``table`` whose key equals a request's (NULL matches nothing).
+
+    Written as a semi join on the request keys, which Catalyst pushes below
+    the distinct that builds a base table, so a change log reads only the
+    feed rows of the requested keys instead of the whole base table.
+    """
+    wanted = broadcast_if_small(requests.select(*keys).distinct())
+    return table.join(wanted, keys, "left_semi")
+
+
 def _flag(keys: DataFrame, name: str) -> DataFrame:
     return keys.withColumn(name, F.lit(True))
 
@@ -156,7 +173,7 @@ def delete_facts(facts: DataFrame, requests: DataFrame) -> BatchResult:
     req = dedupe_requests(requests).withColumn("reason", F.lit(None).cast("string"))
     checked = _resolve_conflicts(req, ["precinct", "ts"])
     applied = checked.where(F.col("reason").isNull()).select("precinct", "ts", "request_id")
-    removed = facts.join(applied, ["precinct", "ts"])
+    removed = _matching(facts, applied, ["precinct", "ts"]).join(applied, ["precinct", "ts"])
     log = removed.select(*FACT_COLUMNS, F.lit("delete").alias("op"), "request_id")
     table = facts.join(applied, ["precinct", "ts"], "left_anti")
     return BatchResult(table=table.select(*FACT_COLUMNS), log=log, outcomes=_outcomes(checked))
@@ -175,8 +192,8 @@ def update_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) ->
     hit = F.col("request_id").isNotNull()
     table = j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                         for c in FACT_COLUMNS])
-    log = j2.where(hit).select(*FACT_COLUMNS, F.lit("update").alias("op"), "request_id",
-                               F.col("__new_id").alias("new_id"))
+    log = _matching(facts, acc, ["precinct", "ts"]).join(acc, ["precinct", "ts"]).select(
+        *FACT_COLUMNS, F.lit("update").alias("op"), "request_id", F.col("__new_id").alias("new_id"))
     return BatchResult(table=table, log=log, outcomes=_outcomes(checked))
 
 
@@ -206,7 +223,7 @@ def delete_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     req = dedupe_requests(requests).withColumn("reason", F.lit(None).cast("string"))
     checked = _resolve_conflicts(req, ["precinct"])
     applied = checked.where(F.col("reason").isNull()).select("precinct", "request_id")
-    removed = dim.join(applied, "precinct")
+    removed = _matching(dim, applied, ["precinct"]).join(applied, "precinct")
     log = removed.select(*DIM_COLUMNS, F.lit("delete").alias("op"), "request_id")
     table = dim.join(applied, "precinct", "left_anti").select(*DIM_COLUMNS)
     gone = _flag(applied.where(F.col("precinct").isNotNull()).select("precinct").distinct(), "__gone")
@@ -251,7 +268,8 @@ def update_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     hit = F.col("request_id").isNotNull()
     table = j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                         for c in DIM_COLUMNS])
-    log = j2.where(hit).select(*DIM_COLUMNS, F.lit("update").alias("op"), "request_id")
+    log = _matching(dim, acc, ["precinct"]).join(acc, "precinct").select(
+        *DIM_COLUMNS, F.lit("update").alias("op"), "request_id")
     return BatchResult(table=table, log=log, outcomes=_outcomes(checked))
 
 

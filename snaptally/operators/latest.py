@@ -4,9 +4,9 @@
 precinct that stopped reporting keeps its last rows).  NULL precinct forms one
 group; a group whose times are all NULL keeps all its rows.
 
-Plans: the top-1-per-precinct window is split by Spark into a partial group
-limit before the shuffle and a final one after it, so a precinct with many
-rows never reaches one task whole.  Global and per-locality ranks use the
+Plans: latest rows are a hash aggregate of the greatest time per precinct
+semi-joined back to the feed, so no sort of the feed is needed and a hot
+precinct is combined map-side.  Global and per-locality ranks use the
 histogram form in :mod:`snaptally.functions.ordering` instead of a global
 window.
 """
@@ -16,14 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions import leader, ordered_position, rank_desc, winning_pct
+from snaptally.functions import leader, null_safe_join, ordered_position, rank_desc, winning_pct
 from snaptally.spec import CANDIDATES
 
 
 def latest_rows(feed: DataFrame) -> DataFrame:
-    """Every row at its precinct's greatest non-NULL time; ties all survive."""
-    w = Window.partitionBy("precinct").orderBy(F.col("ts").desc_nulls_last())
-    return feed.withColumn("__r", F.rank().over(w)).where("__r = 1").drop("__r")
+    """Every row at its precinct's greatest non-NULL time; ties all survive.
+
+    The greatest time per precinct is a hash aggregate over two columns
+    (combined map-side, so a hot precinct costs nothing extra); the feed is
+    then semi-joined to those (precinct, time) keys, NULL matching NULL.
+    The key table has one row per precinct, so Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
+    """
+    last = feed.groupBy("precinct").agg(F.max("ts").alias("ts"))
+    return null_safe_join(feed, last, ["precinct", "ts"], "left_semi")
 
 
 def pick_latest(feed: DataFrame, extra_order: list[Column] | None = None,
@@ -40,7 +47,10 @@ def pick_latest(feed: DataFrame, extra_order: list[Column] | None = None,
                   F.col("trump").desc_nulls_last()]
     order += list(extra_order or [])
     w = Window.partitionBy("precinct").orderBy(*order)
-    return feed.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+    # Only rows at the precinct's latest time compete, so the window sorts
+    # one row per precinct (plus ties) instead of the whole feed.
+    latest = latest_rows(feed)
+    return latest.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
 
 
 def precinct_winner(feed: DataFrame) -> DataFrame:
