@@ -9,7 +9,10 @@ rejected as ``conflict`` (keys group as in GROUP BY, NULL with NULL).
 
 Requests are small next to the tables, so every step joins the requests to
 per-key facts derived from the tables; the tables themselves are touched by
-one join on their key when the new version is built.
+one join on their key when the new version is built.  Request-derived
+tables meet the big tables as broadcasts once their row count is checked
+(:func:`snaptally.functions.broadcast_if_small`), so the big side is never
+shuffled for a correction; above the limit the join shuffles both sides.
 """
 
 from __future__ import annotations
@@ -95,7 +98,7 @@ def validate_moves(feed: DataFrame, moves: DataFrame, conflicts: bool = True) ->
     known_t = _flag(feed.where(F.col("ts").isNotNull()).select("ts").distinct(), "__tk")
     wanted = req.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull()) \
         .select("precinct", "ts").distinct()
-    at_key = (feed.join(wanted, ["precinct", "ts"], "left_semi")
+    at_key = (feed.join(broadcast_if_small(wanted), ["precinct", "ts"], "left_semi")
               .groupBy("precinct", "ts")
               .agg(F.count(F.lit(1)).alias("__n"), F.first("biden").alias("__b"),
                    F.first("trump").alias("__t")))
@@ -132,7 +135,7 @@ def apply_moves(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     mv = accepted.select("precinct", F.col("ts").alias("__from"),
                          F.when(_candidate_key() == "trump", F.col("vote_num"))
                          .otherwise(-F.col("vote_num")).alias("__to_biden"))
-    j = feed.join(mv, "precinct", "left")
+    j = feed.join(broadcast_if_small(mv), "precinct", "left")
     shift = F.when(F.col("ts") >= F.col("__from"), F.col("__to_biden")).otherwise(F.lit(0))
     return j.select(*[
         (F.col("biden") + shift).alias("biden") if c == "biden" else
@@ -175,7 +178,8 @@ def delete_facts(facts: DataFrame, requests: DataFrame) -> BatchResult:
     applied = checked.where(F.col("reason").isNull()).select("precinct", "ts", "request_id")
     removed = _matching(facts, applied, ["precinct", "ts"]).join(applied, ["precinct", "ts"])
     log = removed.select(*FACT_COLUMNS, F.lit("delete").alias("op"), "request_id")
-    table = facts.join(applied, ["precinct", "ts"], "left_anti")
+    table = facts.join(broadcast_if_small(applied.select("precinct", "ts")), ["precinct", "ts"],
+                       "left_anti")
     return BatchResult(table=table.select(*FACT_COLUMNS), log=log, outcomes=_outcomes(checked))
 
 
@@ -188,7 +192,7 @@ def update_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) ->
     acc = checked.where(F.col("reason").isNull()).select(
         F.col("precinct_old").alias("precinct"), F.col("ts_old").alias("ts"), "request_id",
         *[F.col(c).alias(f"__new_{c}") for c in FACT_COLUMNS])
-    j2 = facts.join(acc, ["precinct", "ts"], "left")
+    j2 = facts.join(broadcast_if_small(acc), ["precinct", "ts"], "left")
     hit = F.col("request_id").isNotNull()
     table = j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                         for c in FACT_COLUMNS])
@@ -225,9 +229,10 @@ def delete_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     applied = checked.where(F.col("reason").isNull()).select("precinct", "request_id")
     removed = _matching(dim, applied, ["precinct"]).join(applied, "precinct")
     log = removed.select(*DIM_COLUMNS, F.lit("delete").alias("op"), "request_id")
-    table = dim.join(applied, "precinct", "left_anti").select(*DIM_COLUMNS)
+    table = dim.join(broadcast_if_small(applied.select("precinct")), "precinct", "left_anti") \
+        .select(*DIM_COLUMNS)
     gone = _flag(applied.where(F.col("precinct").isNotNull()).select("precinct").distinct(), "__gone")
-    f = facts.join(gone, "precinct", "left")
+    f = facts.join(broadcast_if_small(gone), "precinct", "left")
     new_facts = f.select(*[F.when(F.col("__gone").isNull(), F.col(c)).alias(c) if c == "precinct"
                            else F.col(c) for c in FACT_COLUMNS])
     return BatchResult(table=table, log=log, outcomes=_outcomes(checked), extra=new_facts)
@@ -264,7 +269,7 @@ def update_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     acc = checked.where(F.col("reason").isNull()).select(
         F.col("precinct_old").alias("precinct"), "request_id",
         *[F.col(c).alias(f"__new_{c}") for c in DIM_COLUMNS])
-    j2 = dim.join(acc, "precinct", "left")
+    j2 = dim.join(broadcast_if_small(acc), "precinct", "left")
     hit = F.col("request_id").isNotNull()
     table = j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                         for c in DIM_COLUMNS])

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions import leader, null_safe_join, ordered_position
+from snaptally.functions import broadcast_if_small, leader, null_safe_join, ordered_position
 from snaptally.spec import CANDIDATES, COUNT_START
 
 
@@ -194,7 +194,11 @@ def regression_attribution(feed: DataFrame) -> DataFrame:
     """
     rows = feed.where(F.col("ts").isNotNull() & F.col("precinct").isNotNull())
     regs = total_regressions(feed).select("ts", "prev_ts")
-    pts = rows.groupBy("precinct", "ts").agg(F.sum("totalvotes").alias("v"))
+    # Only rows of regression snapshots and their predecessors are summed;
+    # the set of those times is at most the number of snapshots.
+    times = regs.select("ts").unionByName(regs.select(F.col("prev_ts").alias("ts"))).distinct()
+    pts = (rows.join(broadcast_if_small(times), "ts", "left_semi")
+           .groupBy("precinct", "ts").agg(F.sum("totalvotes").alias("v")))
     cur = pts.join(regs, "ts").select("ts", "prev_ts", "precinct", F.col("v").alias("cur"),
                                       F.lit(True).alias("present"))
     prv = (pts.withColumnRenamed("ts", "prev_ts").join(regs, "prev_ts")
