@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions import broadcast_if_small, leader, null_safe_join, ordered_position
+from snaptally.functions import broadcast_if_small, leader, ordered_position
 from snaptally.spec import CANDIDATES, COUNT_START
 
 
