@@ -17,8 +17,6 @@ shuffled for a correction; above the limit the join shuffles both sides.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +30,36 @@ from snaptally.functions import (
 from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, LOCALITY_MAX_LEN, STATE_MAX_LEN
 
 
-@dataclass
 class BatchResult:
-    """New table version, change log and per-request outcome of one batch."""
+    """New table version, change log and per-request outcome of one batch.
+
+    The outcome is built at once; the new table, the log and any extra
+    table are built on first use, so asking only for the outcomes runs no
+    work on the tables.
+    """
+
+    def __init__(self, outcomes: DataFrame, table, log=None, extra=None):
+        self.outcomes = outcomes
+        self._parts = {"table": table, "log": log, "extra": extra}
+        self._built: dict = {}
+
+    def _get(self, name: str):
+        if name not in self._built:
+            part = self._parts[name]
+            self._built[name] = part() if callable(part) else part
+        return self._built[name]
+
+    @property
+    def table(self) -> DataFrame:
+        return self._get("table")
+
+    @property
+    def log(self) -> DataFrame | None:
+        return self._get("log")
 
-    table: DataFrame
-    log: DataFrame | None
-    outcomes: DataFrame
-    extra: DataFrame | None = None
+    @property
+    def extra(self) -> DataFrame | None:
+        return self._get("extra")
 
     @property
     def rejected(self) -> DataFrame:
@@ -148,7 +168,7 @@ def move_votes(feed: DataFrame, moves: DataFrame) -> BatchResult:
     corrections of the raw feed and are not logged."""
     checked = validate_moves(feed, moves)
     accepted = checked.where(F.col("reason").isNull())
-    return BatchResult(table=apply_moves(feed, accepted), log=None, outcomes=_outcomes(checked))
+    return BatchResult(_outcomes(checked), table=lambda: apply_moves(feed, accepted))
 
 
 # --------------------------------------------------------------- fact batches
@@ -168,7 +188,7 @@ def insert_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) ->
     acc = checked.where(F.col("reason").isNull())
     log = acc.select(*FACT_COLUMNS, F.lit("insert").alias("op"), "request_id")
     table = facts.select(*FACT_COLUMNS).unionByName(acc.select(*FACT_COLUMNS))
-    return BatchResult(table=table, log=log, outcomes=_outcomes(checked))
+    return BatchResult(_outcomes(checked), table=table, log=log)
 
 
 def delete_facts(facts: DataFrame, requests: DataFrame) -> BatchResult:
@@ -176,11 +196,16 @@ def delete_facts(facts: DataFrame, requests: DataFrame) -> BatchResult:
     req = dedupe_requests(requests).withColumn("reason", F.lit(None).cast("string"))
     checked = _resolve_conflicts(req, ["precinct", "ts"])
     applied = checked.where(F.col("reason").isNull()).select("precinct", "ts", "request_id")
-    removed = _matching(facts, applied, ["precinct", "ts"]).join(applied, ["precinct", "ts"])
-    log = removed.select(*FACT_COLUMNS, F.lit("delete").alias("op"), "request_id")
-    table = facts.join(broadcast_if_small(applied.select("precinct", "ts")), ["precinct", "ts"],
-                       "left_anti")
-    return BatchResult(table=table.select(*FACT_COLUMNS), log=log, outcomes=_outcomes(checked))
+
+    def log():
+        removed = _matching(facts, applied, ["precinct", "ts"]).join(applied, ["precinct", "ts"])
+        return removed.select(*FACT_COLUMNS, F.lit("delete").alias("op"), "request_id")
+
+    def table():
+        keys = broadcast_if_small(applied.select("precinct", "ts"))
+        return facts.join(keys, ["precinct", "ts"], "left_anti").select(*FACT_COLUMNS)
+
+    return BatchResult(_outcomes(checked), table=table, log=log)
 
 
 def update_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) -> BatchResult:
@@ -192,13 +217,19 @@ def update_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) ->
     acc = checked.where(F.col("reason").isNull()).select(
         F.col("precinct_old").alias("precinct"), F.col("ts_old").alias("ts"), "request_id",
         *[F.col(c).alias(f"__new_{c}") for c in FACT_COLUMNS])
-    j2 = facts.join(broadcast_if_small(acc), ["precinct", "ts"], "left")
-    hit = F.col("request_id").isNotNull()
-    table = j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
-                        for c in FACT_COLUMNS])
-    log = _matching(facts, acc, ["precinct", "ts"]).join(acc, ["precinct", "ts"]).select(
-        *FACT_COLUMNS, F.lit("update").alias("op"), "request_id", F.col("__new_id").alias("new_id"))
-    return BatchResult(table=table, log=log, outcomes=_outcomes(checked))
+
+    def table():
+        j2 = facts.join(broadcast_if_small(acc), ["precinct", "ts"], "left")
+        hit = F.col("request_id").isNotNull()
+        return j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
+                           for c in FACT_COLUMNS])
+
+    def log():
+        old = _matching(facts, acc, ["precinct", "ts"]).join(acc, ["precinct", "ts"])
+        return old.select(*FACT_COLUMNS, F.lit("update").alias("op"), "request_id",
+                          F.col("__new_id").alias("new_id"))
+
+    return BatchResult(_outcomes(checked), table=table, log=log)
 
 
 # ---------------------------------------------------------- dimension batches
@@ -216,7 +247,7 @@ def insert_dimension(dim: DataFrame, requests: DataFrame) -> BatchResult:
     acc = checked.where(F.col("reason").isNull())
     log = acc.select(*DIM_COLUMNS, F.lit("insert").alias("op"), "request_id")
     table = dim.select(*DIM_COLUMNS).unionByName(acc.select(*DIM_COLUMNS))
-    return BatchResult(table=table, log=log, outcomes=_outcomes(checked))
+    return BatchResult(_outcomes(checked), table=table, log=log)
 
 
 def delete_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> BatchResult:
@@ -227,15 +258,23 @@ def delete_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     req = dedupe_requests(requests).withColumn("reason", F.lit(None).cast("string"))
     checked = _resolve_conflicts(req, ["precinct"])
     applied = checked.where(F.col("reason").isNull()).select("precinct", "request_id")
-    removed = _matching(dim, applied, ["precinct"]).join(applied, "precinct")
-    log = removed.select(*DIM_COLUMNS, F.lit("delete").alias("op"), "request_id")
-    table = dim.join(broadcast_if_small(applied.select("precinct")), "precinct", "left_anti") \
-        .select(*DIM_COLUMNS)
-    gone = _flag(applied.where(F.col("precinct").isNotNull()).select("precinct").distinct(), "__gone")
-    f = facts.join(broadcast_if_small(gone), "precinct", "left")
-    new_facts = f.select(*[F.when(F.col("__gone").isNull(), F.col(c)).alias(c) if c == "precinct"
-                           else F.col(c) for c in FACT_COLUMNS])
-    return BatchResult(table=table, log=log, outcomes=_outcomes(checked), extra=new_facts)
+
+    def log():
+        removed = _matching(dim, applied, ["precinct"]).join(applied, "precinct")
+        return removed.select(*DIM_COLUMNS, F.lit("delete").alias("op"), "request_id")
+
+    def table():
+        keys = broadcast_if_small(applied.select("precinct"))
+        return dim.join(keys, "precinct", "left_anti").select(*DIM_COLUMNS)
+
+    def new_facts():
+        gone = _flag(applied.where(F.col("precinct").isNotNull()).select("precinct").distinct(),
+                     "__gone")
+        f = facts.join(broadcast_if_small(gone), "precinct", "left")
+        return f.select(*[F.when(F.col("__gone").isNull(), F.col(c)).alias(c)
+                          if c == "precinct" else F.col(c) for c in FACT_COLUMNS])
+
+    return BatchResult(_outcomes(checked), table=table, log=log, extra=new_facts)
 
 
 def update_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> BatchResult:
@@ -269,13 +308,18 @@ def update_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     acc = checked.where(F.col("reason").isNull()).select(
         F.col("precinct_old").alias("precinct"), "request_id",
         *[F.col(c).alias(f"__new_{c}") for c in DIM_COLUMNS])
-    j2 = dim.join(broadcast_if_small(acc), "precinct", "left")
-    hit = F.col("request_id").isNotNull()
-    table = j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
-                        for c in DIM_COLUMNS])
-    log = _matching(dim, acc, ["precinct"]).join(acc, "precinct").select(
-        *DIM_COLUMNS, F.lit("update").alias("op"), "request_id")
-    return BatchResult(table=table, log=log, outcomes=_outcomes(checked))
+
+    def table():
+        j2 = dim.join(broadcast_if_small(acc), "precinct", "left")
+        hit = F.col("request_id").isNotNull()
+        return j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
+                           for c in DIM_COLUMNS])
+
+    def log():
+        return _matching(dim, acc, ["precinct"]).join(acc, "precinct").select(
+            *DIM_COLUMNS, F.lit("update").alias("op"), "request_id")
+
+    return BatchResult(_outcomes(checked), table=table, log=log)
 
 
 # ------------------------------------------------------------- reconciliation
