@@ -31,24 +31,40 @@ from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, LOCALITY_MAX
 
 
 class BatchResult:
-    """New table version, change log and per-request outcome of one batch.
-
-    The outcome is built at once; the new table, the log and any extra
-    table are built on first use, so asking only for the outcomes runs no
-    work on the tables.
+    """Validated requests of one batch and what they produce.
+
+    ``checked`` holds one row per request with its ``reason`` (NULL when
+    accepted) and whatever the batch needs to apply it; the outcomes, the new
+    table, the change log and any extra table are built from it on first
+    use.  A job writing several outputs calls :meth:`hold` first, so the
+    validation (joins of the requests with keys drawn from the whole feed)
+    runs once, and :meth:`release` after.
     """
 
-    def __init__(self, outcomes: DataFrame, table, log=None, extra=None):
-        self.outcomes = outcomes
+    def __init__(self, checked: DataFrame, table, log=None, extra=None):
+        self.checked = checked
         self._parts = {"table": table, "log": log, "extra": extra}
         self._built: dict = {}
 
     def _get(self, name: str):
         if name not in self._built:
             part = self._parts[name]
-            self._built[name] = part() if callable(part) else part
+            self._built[name] = part(self.checked) if part is not None else None
         return self._built[name]
 
+    def hold(self) -> "BatchResult":
+        """Keep the validated requests (request-sized) for all outputs."""
+        self.checked = self.checked.persist()
+        self._built.clear()
+        return self
+
+    def release(self) -> None:
+        self.checked.unpersist()
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return _outcomes(self.checked)
+
     @property
     def table(self) -> DataFrame:
         return self._get("table")
@@ -66,6 +82,10 @@ class BatchResult:
         return self.outcomes.where(~F.col("accepted")).select("request_id", "reason")
 
 
+def _accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull())
+
+
 def _outcomes(df: DataFrame) -> DataFrame:
     return df.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
@@ -166,9 +186,8 @@ def apply_moves(feed: DataFrame, accepted: DataFrame) -> DataFrame:
 def move_votes(feed: DataFrame, moves: DataFrame) -> BatchResult:
     """Validate a batch of vote moves and apply the accepted ones.  Moves are
     corrections of the raw feed and are not logged."""
-    checked = validate_moves(feed, moves)
-    accepted = checked.where(F.col("reason").isNull())
-    return BatchResult(_outcomes(checked), table=lambda: apply_moves(feed, accepted))
+    return BatchResult(validate_moves(feed, moves),
+                       table=lambda chk: apply_moves(feed, _accepted(chk)))
 
 
 # --------------------------------------------------------------- fact batches
@@ -185,27 +204,29 @@ def insert_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) ->
     req = dedupe_requests(requests)
     j = req.join(_flag(dim_keys, "__parent"), "precinct", "left")
     checked = j.withColumn("reason", _fact_rules(j, "__parent"))
-    acc = checked.where(F.col("reason").isNull())
-    log = acc.select(*FACT_COLUMNS, F.lit("insert").alias("op"), "request_id")
-    table = facts.select(*FACT_COLUMNS).unionByName(acc.select(*FACT_COLUMNS))
-    return BatchResult(_outcomes(checked), table=table, log=log)
+    return BatchResult(
+        checked,
+        table=lambda chk: facts.select(*FACT_COLUMNS).unionByName(
+            _accepted(chk).select(*FACT_COLUMNS)),
+        log=lambda chk: _accepted(chk).select(*FACT_COLUMNS, F.lit("insert").alias("op"),
+                                              "request_id"))
 
 
 def delete_facts(facts: DataFrame, requests: DataFrame) -> BatchResult:
     """Remove every fact whose (precinct, ts) equals an applied request's."""
     req = dedupe_requests(requests).withColumn("reason", F.lit(None).cast("string"))
     checked = _resolve_conflicts(req, ["precinct", "ts"])
-    applied = checked.where(F.col("reason").isNull()).select("precinct", "ts", "request_id")
 
-    def log():
+    def log(chk):
+        applied = _accepted(chk).select("precinct", "ts", "request_id")
         removed = _matching(facts, applied, ["precinct", "ts"]).join(applied, ["precinct", "ts"])
         return removed.select(*FACT_COLUMNS, F.lit("delete").alias("op"), "request_id")
 
-    def table():
-        keys = broadcast_if_small(applied.select("precinct", "ts"))
+    def table(chk):
+        keys = broadcast_if_small(_accepted(chk).select("precinct", "ts"))
         return facts.join(keys, ["precinct", "ts"], "left_anti").select(*FACT_COLUMNS)
 
-    return BatchResult(_outcomes(checked), table=table, log=log)
+    return BatchResult(checked, table=table, log=log)
 
 
 def update_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) -> BatchResult:
@@ -214,22 +235,25 @@ def update_facts(facts: DataFrame, dim_keys: DataFrame, requests: DataFrame) ->
     j = req.join(_flag(dim_keys, "__parent"), "precinct", "left")
     checked = _resolve_conflicts(j.withColumn("reason", _fact_rules(j, "__parent")),
                                  ["precinct_old", "ts_old"])
-    acc = checked.where(F.col("reason").isNull()).select(
-        F.col("precinct_old").alias("precinct"), F.col("ts_old").alias("ts"), "request_id",
-        *[F.col(c).alias(f"__new_{c}") for c in FACT_COLUMNS])
 
-    def table():
-        j2 = facts.join(broadcast_if_small(acc), ["precinct", "ts"], "left")
+    def acc(chk):
+        return _accepted(chk).select(
+            F.col("precinct_old").alias("precinct"), F.col("ts_old").alias("ts"), "request_id",
+            *[F.col(c).alias(f"__new_{c}") for c in FACT_COLUMNS])
+
+    def table(chk):
+        j2 = facts.join(broadcast_if_small(acc(chk)), ["precinct", "ts"], "left")
         hit = F.col("request_id").isNotNull()
         return j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                            for c in FACT_COLUMNS])
 
-    def log():
-        old = _matching(facts, acc, ["precinct", "ts"]).join(acc, ["precinct", "ts"])
+    def log(chk):
+        a = acc(chk)
+        old = _matching(facts, a, ["precinct", "ts"]).join(a, ["precinct", "ts"])
         return old.select(*FACT_COLUMNS, F.lit("update").alias("op"), "request_id",
                           F.col("__new_id").alias("new_id"))
 
-    return BatchResult(_outcomes(checked), table=table, log=log)
+    return BatchResult(checked, table=table, log=log)
 
 
 # ---------------------------------------------------------- dimension batches
@@ -244,10 +268,12 @@ def insert_dimension(dim: DataFrame, requests: DataFrame) -> BatchResult:
         ("too_long", _too_long()),
     )
     checked = _resolve_conflicts(j.withColumn("reason", reason), ["precinct"])
-    acc = checked.where(F.col("reason").isNull())
-    log = acc.select(*DIM_COLUMNS, F.lit("insert").alias("op"), "request_id")
-    table = dim.select(*DIM_COLUMNS).unionByName(acc.select(*DIM_COLUMNS))
-    return BatchResult(_outcomes(checked), table=table, log=log)
+    return BatchResult(
+        checked,
+        table=lambda chk: dim.select(*DIM_COLUMNS).unionByName(
+            _accepted(chk).select(*DIM_COLUMNS)),
+        log=lambda chk: _accepted(chk).select(*DIM_COLUMNS, F.lit("insert").alias("op"),
+                                              "request_id"))
 
 
 def delete_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> BatchResult:
@@ -257,24 +283,24 @@ def delete_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
     """
     req = dedupe_requests(requests).withColumn("reason", F.lit(None).cast("string"))
     checked = _resolve_conflicts(req, ["precinct"])
-    applied = checked.where(F.col("reason").isNull()).select("precinct", "request_id")
 
-    def log():
+    def log(chk):
+        applied = _accepted(chk).select("precinct", "request_id")
         removed = _matching(dim, applied, ["precinct"]).join(applied, "precinct")
         return removed.select(*DIM_COLUMNS, F.lit("delete").alias("op"), "request_id")
 
-    def table():
-        keys = broadcast_if_small(applied.select("precinct"))
+    def table(chk):
+        keys = broadcast_if_small(_accepted(chk).select("precinct"))
         return dim.join(keys, "precinct", "left_anti").select(*DIM_COLUMNS)
 
-    def new_facts():
-        gone = _flag(applied.where(F.col("precinct").isNotNull()).select("precinct").distinct(),
-                     "__gone")
+    def new_facts(chk):
+        gone = _flag(_accepted(chk).where(F.col("precinct").isNotNull()).select("precinct")
+                     .distinct(), "__gone")
         f = facts.join(broadcast_if_small(gone), "precinct", "left")
         return f.select(*[F.when(F.col("__gone").isNull(), F.col(c)).alias(c)
                           if c == "precinct" else F.col(c) for c in FACT_COLUMNS])
 
-    return BatchResult(_outcomes(checked), table=table, log=log, extra=new_facts)
+    return BatchResult(checked, table=table, log=log, extra=new_facts)
 
 
 def update_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> BatchResult:
@@ -305,21 +331,23 @@ def update_dimension(dim: DataFrame, facts: DataFrame, requests: DataFrame) -> B
             .select("request_id").distinct().withColumn("__lost", F.lit(True)))
     checked = checked.join(lost, "request_id", "left").withColumn(
         "reason", F.when(F.col("__lost").isNotNull(), F.lit("conflict")).otherwise(F.col("reason")))
-    acc = checked.where(F.col("reason").isNull()).select(
-        F.col("precinct_old").alias("precinct"), "request_id",
-        *[F.col(c).alias(f"__new_{c}") for c in DIM_COLUMNS])
 
-    def table():
-        j2 = dim.join(broadcast_if_small(acc), "precinct", "left")
+    def acc(chk):
+        return _accepted(chk).select(F.col("precinct_old").alias("precinct"), "request_id",
+                                     *[F.col(c).alias(f"__new_{c}") for c in DIM_COLUMNS])
+
+    def table(chk):
+        j2 = dim.join(broadcast_if_small(acc(chk)), "precinct", "left")
         hit = F.col("request_id").isNotNull()
         return j2.select(*[F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                            for c in DIM_COLUMNS])
 
-    def log():
-        return _matching(dim, acc, ["precinct"]).join(acc, "precinct").select(
+    def log(chk):
+        a = acc(chk)
+        return _matching(dim, a, ["precinct"]).join(a, "precinct").select(
             *DIM_COLUMNS, F.lit("update").alias("op"), "request_id")
 
-    return BatchResult(_outcomes(checked), table=table, log=log)
+    return BatchResult(checked, table=table, log=log)
 
 
 # ------------------------------------------------------------- reconciliation

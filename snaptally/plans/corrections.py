@@ -61,19 +61,22 @@ _TABLE_OF = {"vote_moves": "feed", "fact_inserts": "facts", "fact_updates": "fac
 def apply_and_write(spark: SparkSession, base: str, batch: str) -> DataFrame:
     """Run one batch and write its outputs; return the new table as written.
 
-    The change log and the rejections read only the requested keys' rows,
-    so the feed-wide distinct that builds the base runs for the new table
-    alone.
+    The validated requests are kept for the job, so validation runs once;
+    the change log reads only the requested keys' rows, so the feed-wide
+    distinct that builds the base runs for the new table alone.
     """
-    res = run_batch(spark, base, batch)
+    res = run_batch(spark, base, batch).hold()
     table = _TABLE_OF[batch]
-    out = write_table(res.table, new_version_path(spark, table),
-                      partition_by_day=table in ("facts", "feed"))
-    if res.extra is not None:
-        write_table(res.extra, new_version_path(spark, "facts"), partition_by_day=True)
-    if res.log is not None:
-        write_table(res.log, new_version_path(spark, f"{batch}_log"))
-    write_table(res.rejected, new_version_path(spark, f"{batch}_rejected"))
+    try:
+        out = write_table(res.table, new_version_path(spark, table),
+                          partition_by_day=table in ("facts", "feed"))
+        if res.extra is not None:
+            write_table(res.extra, new_version_path(spark, "facts"), partition_by_day=True)
+        if res.log is not None:
+            write_table(res.log, new_version_path(spark, f"{batch}_log"))
+        write_table(res.rejected, new_version_path(spark, f"{batch}_rejected"))
+    finally:
+        res.release()
     return out
 
 
