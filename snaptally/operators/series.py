@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions import broadcast_if_small, leader, ordered_position
+from snaptally.functions import broadcast_if_small, leader, null_safe_join, ordered_position
 from snaptally.spec import CANDIDATES, COUNT_START
 
 
@@ -213,6 +213,61 @@ def regression_attribution(feed: DataFrame) -> DataFrame:
                     absent.alias("absent")).where(F.col("change") < 0)
 
 
+def locality_regression_attribution(feed: DataFrame) -> DataFrame:
+    """For each regression snapshot, the localities whose summed totals fell.
+
+    A locality's value at a snapshot is the sum of totals of its rows there
+    (0 when it has none); rows are compared by exact locality (NULL is one
+    locality).  Only the regression snapshots and their predecessors are
+    read and summed.  ``n_precincts_absent`` counts the locality's precincts
+    reported at the previous snapshot but not at the regression snapshot.
+    """
+    rows = feed.where(F.col("ts").isNotNull() & F.col("precinct").isNotNull())
+    regs = total_regressions(feed).select("ts", "prev_ts")
+    times = regs.select("ts").unionByName(regs.select(F.col("prev_ts").alias("ts"))).distinct()
+    at = rows.join(broadcast_if_small(times), "ts", "left_semi")
+    # Locality may be NULL: join on a NULL flag and a filled value instead.
+    sums = (at.groupBy("locality", "ts").agg(F.sum("totalvotes").alias("v"))
+            .select("ts", F.col("locality").isNull().alias("__ln"),
+                    F.coalesce("locality", F.lit("")).alias("__lk"), "v"))
+    cur = sums.join(regs, "ts").select("ts", "prev_ts", "__ln", "__lk", F.col("v").alias("cur"),
+                                       F.lit(True).alias("present"))
+    prv = (sums.withColumnRenamed("ts", "prev_ts").join(regs, "prev_ts")
+           .select("ts", "prev_ts", "__ln", "__lk", F.col("v").alias("prev"),
+                   F.lit(True).alias("prev_present")))
+    j = cur.join(prv, ["ts", "prev_ts", "__ln", "__lk"], "full").withColumn(
+        "locality", F.when(~F.col("__ln"), F.col("__lk")))
+    change = (F.when(F.col("present").isNull(), F.lit(0)).otherwise(F.col("cur"))
+              - F.when(F.col("prev_present").isNull(), F.lit(0)).otherwise(F.col("prev")))
+    # Precincts present at the previous snapshot and missing at the regression one.
+    keys = at.select("locality", "precinct", "ts").distinct()
+    was = keys.join(regs.withColumnRenamed("ts", "reg_ts").withColumnRenamed("prev_ts", "ts"), "ts") \
+        .select(F.col("reg_ts").alias("ts"), "locality", "precinct")
+    now = keys.join(regs.select("ts"), "ts").select("ts", "precinct")
+    gone = (was.join(now, ["ts", "precinct"], "left_anti")
+            .groupBy("ts", "locality").agg(F.count(F.lit(1)).alias("n_precincts_absent")))
+    out = null_safe_join(j.select("ts", "prev_ts", "locality", change.cast("bigint").alias("change")),
+                         gone, ["ts", "locality"], "left")
+    return out.where(F.col("change") < 0).select(
+        "ts", "prev_ts", "locality", "change",
+        F.coalesce(F.col("n_precincts_absent"), F.lit(0)).cast("bigint").alias("n_precincts_absent"))
+
+
+def precinct_completeness(feed: DataFrame) -> DataFrame:
+    """Per precinct report, the share of the precinct's final total reported.
+
+    The final total is the greatest total at the precinct's last report
+    time; a report's share is its (greatest) total over that final total,
+    NULL when either is NULL or the final total is 0.  Shares above 1 mark
+    reports later corrected downwards.
+    """
+    r = _reports(feed).select("precinct", "ts", "totalvotes")
+    final = r.groupBy("precinct").agg(F.max_by("totalvotes", "ts").alias("final_total"))
+    return r.join(final, "precinct").select(
+        "precinct", "ts", "totalvotes", "final_total",
+        F.try_divide(F.col("totalvotes").cast("double"), F.col("final_total")).alias("share"))
+
+
 def _reports(feed: DataFrame) -> DataFrame:
     """One report per (precinct, time): greatest value of each counter."""
     return (feed.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull())
@@ -517,3 +572,35 @@ SELECT *, CASE
 END AS reason
 FROM tally_feed
 """
+
+LOCALITY_REGRESSION_ATTRIBUTION_SQL = "WITH " + _TOTALS + """,
+regs AS (SELECT p.ts, p.prev_ts FROM prevs p JOIN totals c ON c.ts = p.ts
+         JOIN totals o ON o.ts = p.prev_ts WHERE c.total < o.total),
+r AS (SELECT * FROM tally_feed WHERE ts IS NOT NULL AND precinct IS NOT NULL),
+sums AS (SELECT locality, ts, sum(totalvotes) AS v FROM r GROUP BY locality, ts),
+cur AS (SELECT g.ts, g.prev_ts, s.locality, s.v FROM regs g JOIN sums s ON s.ts = g.ts),
+prv AS (SELECT g.ts, g.prev_ts, s.locality, s.v FROM regs g JOIN sums s ON s.ts = g.prev_ts),
+ch AS (SELECT coalesce(c.ts, p.ts) AS ts, coalesce(c.prev_ts, p.prev_ts) AS prev_ts,
+              CASE WHEN c.ts IS NULL THEN p.locality ELSE c.locality END AS locality,
+              CASE WHEN c.ts IS NULL THEN 0 ELSE c.v END
+                - CASE WHEN p.ts IS NULL THEN 0 ELSE p.v END AS change
+       FROM cur c FULL JOIN prv p ON c.ts = p.ts AND c.locality IS NOT DISTINCT FROM p.locality),
+gone AS (SELECT g.ts, a.locality, count(DISTINCT a.precinct) AS n
+         FROM regs g JOIN r a ON a.ts = g.prev_ts
+         WHERE NOT EXISTS (SELECT 1 FROM r b WHERE b.ts = g.ts AND b.precinct = a.precinct)
+         GROUP BY g.ts, a.locality)
+SELECT ch.ts, ch.prev_ts, ch.locality, CAST(ch.change AS BIGINT) AS change,
+       coalesce(gone.n, 0) AS n_precincts_absent
+FROM ch LEFT JOIN gone ON gone.ts = ch.ts AND gone.locality IS NOT DISTINCT FROM ch.locality
+WHERE ch.change < 0
+"""
+
+PRECINCT_COMPLETENESS_SQL = """
+WITH rep AS (SELECT precinct, ts, max(totalvotes) AS totalvotes FROM tally_feed
+             WHERE precinct IS NOT NULL AND ts IS NOT NULL GROUP BY precinct, ts),
+fin AS (SELECT r.precinct, r.totalvotes AS final_total FROM rep r
+        WHERE r.ts = (SELECT max(q.ts) FROM rep q WHERE q.precinct = r.precinct))
+SELECT r.precinct, r.ts, r.totalvotes, f.final_total,
+       r.totalvotes::DOUBLE / nullif(f.final_total, 0) AS share
+FROM rep r JOIN fin f ON f.precinct = r.precinct
+"""

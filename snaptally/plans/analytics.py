@@ -158,6 +158,16 @@ def regression_attribution(spark, base):
     return series.regression_attribution(_feed(spark, base))
 
 
+def locality_regression_attribution(spark, base):
+    """Localities explaining each fall of the feed-wide total."""
+    return series.locality_regression_attribution(_feed(spark, base))
+
+
+def precinct_completeness(spark, base):
+    """Share of each precinct's final total reported at every report."""
+    return series.precinct_completeness(_feed(spark, base))
+
+
 def precinct_gains(spark, base):
     """Per-report changes of each precinct's counters."""
     return series.precinct_gains(_feed(spark, base))

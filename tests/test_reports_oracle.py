@@ -53,6 +53,9 @@ CASES = [
     ("total_regressions", A.total_regressions, series.TOTAL_REGRESSIONS_SQL),
     ("regression_attribution", A.regression_attribution, series.REGRESSION_ATTRIBUTION_SQL),
     ("precinct_gains", A.precinct_gains, series.PRECINCT_GAINS_SQL),
+    ("locality_regression_attribution", A.locality_regression_attribution,
+     series.LOCALITY_REGRESSION_ATTRIBUTION_SQL),
+    ("precinct_completeness", A.precinct_completeness, series.PRECINCT_COMPLETENESS_SQL),
     ("precinct_regressions", A.precinct_regressions, series.PRECINCT_REGRESSIONS_SQL),
     ("lead_changes", A.lead_changes, series.LEAD_CHANGES_SQL),
     ("snapshot_totals_carried", A.snapshot_totals_carried, series.SNAPSHOT_TOTALS_CARRIED_SQL),
