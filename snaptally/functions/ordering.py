@@ -37,9 +37,13 @@ def _fill_for(dtype: T.DataType):
 
 
 def _encode(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
-    """Add (NULL flag, filled value) columns for each key; return their names."""
+    """Key columns for ``cols``: the column itself when it cannot be NULL,
+    else a (NULL flag, filled value) pair.  Returns the key column names."""
     names = []
     for c in cols:
+        if not df.schema[c].nullable:
+            names.append(c)
+            continue
         n, v = f"__n_{c}", f"__k_{c}"
         df = df.withColumn(n, F.col(c).isNull()).withColumn(
             v, F.coalesce(F.col(c), F.lit(_fill_for(df.schema[c].dataType))))
@@ -47,7 +51,10 @@ def _encode(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
     return df, names
 
 
-def _order(value: str, desc: bool, nulls_first: bool) -> list[Column]:
+def _order(df: DataFrame, value: str, desc: bool, nulls_first: bool) -> list[Column]:
+    if not df.schema[value].nullable:
+        v = F.col(value)
+        return [v.desc() if desc else v.asc()]
     n, v = F.col(f"__n_{value}"), F.col(f"__k_{value}")
     return [n.desc() if nulls_first else n.asc(), v.desc() if desc else v.asc()]
 
@@ -59,7 +66,7 @@ def _positions(df: DataFrame, parts: list[str], value: str, desc: bool, nulls_fi
     keys = part_keys + value_keys
     hist = enc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     w = (Window.partitionBy(*part_keys) if part_keys else Window.partitionBy()) \
-        .orderBy(*_order(value, desc, nulls_first)) \
+        .orderBy(*_order(df, value, desc, nulls_first)) \
         .rowsBetween(Window.unboundedPreceding, -1)
     off = hist.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
     if rank_only:
@@ -69,7 +76,7 @@ def _positions(df: DataFrame, parts: list[str], value: str, desc: bool, nulls_fi
         numbered = enc.withColumn("__k", F.row_number().over(within))
         out = numbered.join(off, keys).withColumn(
             name, (F.col("__before") + F.col("__k")).cast("int")).drop("__k")
-    return out.drop("__before", *keys)
+    return out.drop("__before", *[k for k in keys if k.startswith("__")])
 
 
 def rank_desc(df: DataFrame, value: str, partition_by: list[str] | None = None,
