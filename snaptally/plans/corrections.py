@@ -24,7 +24,7 @@ BATCHES = ("vote_moves", "fact_inserts", "fact_updates", "fact_deletes",
            "precinct_inserts", "precinct_updates", "precinct_deletes")
 
 
-def base_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _base_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The raw feed and the facts and dimension built from its clean rows."""
     feed = read_feed(spark, base)
     return feed, snapshot_facts(feed), precinct_dimension(feed)
@@ -33,7 +33,7 @@ def base_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, D
 def run_batch(spark: SparkSession, base: str, batch: str,
               tables: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> C.BatchResult:
     """Validate and apply one request batch against the base built from the feed."""
-    feed, facts, dim = tables or base_tables(spark, base)
+    feed, facts, dim = tables or _base_tables(spark, base)
     req = read_requests(spark, base, batch)
     if batch == "vote_moves":
         return C.move_votes(feed, req)
@@ -162,7 +162,7 @@ def correction_rejections(spark, base):
 
 def change_log_reconciliation(spark, base):
     """Per fact/dimension batch: does base +/- log reproduce the new table?"""
-    tables = base_tables(spark, base)
+    tables = _base_tables(spark, base)
     _, facts, dim = tables
     out = None
     for batch in BATCHES[1:]:
@@ -210,7 +210,7 @@ def sequential_dimension_replay(spark, base):
     Writes each request's outcome and the change log of overwritten rows.
     """
     from snaptally.operators.replay import replay_dimension_updates
-    _, facts, dim = base_tables(spark, base)
+    _, facts, dim = _base_tables(spark, base)
     table, log, outcomes = replay_dimension_updates(
         dim, facts, read_requests(spark, base, "precinct_updates"))
     write_table(outcomes, new_version_path(spark, "precinct_updates_replay_outcomes"))
