@@ -261,14 +261,14 @@ def precinct_completeness(feed: DataFrame) -> DataFrame:
     NULL when either is NULL or the final total is 0.  Shares above 1 mark
     reports later corrected downwards.
     """
-    r = _reports(feed).select("precinct", "ts", "totalvotes")
+    r = precinct_reports(feed).select("precinct", "ts", "totalvotes")
     final = r.groupBy("precinct").agg(F.max_by("totalvotes", "ts").alias("final_total"))
     return r.join(final, "precinct").select(
         "precinct", "ts", "totalvotes", "final_total",
         F.try_divide(F.col("totalvotes").cast("double"), F.col("final_total")).alias("share"))
 
 
-def _reports(feed: DataFrame) -> DataFrame:
+def precinct_reports(feed: DataFrame) -> DataFrame:
     """One report per (precinct, time): greatest value of each counter."""
     return (feed.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull())
             .groupBy("precinct", "ts")
@@ -279,7 +279,7 @@ def _reports(feed: DataFrame) -> DataFrame:
 
 def precinct_gains(feed: DataFrame) -> DataFrame:
     """Per precinct report: change of each counter since its previous report."""
-    r = _reports(feed)
+    r = precinct_reports(feed)
     w = Window.partitionBy("precinct").orderBy("ts")
     r = r.select("*", *[F.lag(c).over(w).alias(f"p_{c}") for c in ("ts", "totalvotes", "biden", "trump")])
     secs = seconds_between(F.col("p_ts"), F.col("ts"))
@@ -303,7 +303,7 @@ def precinct_regressions(feed: DataFrame) -> DataFrame:
 
 def lead_changes(feed: DataFrame) -> DataFrame:
     """Reports at which a precinct's leader differs from the previous report's."""
-    r = _reports(feed).withColumn("leader", leader())
+    r = precinct_reports(feed).withColumn("leader", leader())
     w = Window.partitionBy("precinct").orderBy("ts")
     r = r.withColumn("prev_leader", F.lag("leader").over(w))
     return r.where(F.col("prev_leader").isNotNull() & (F.col("prev_leader") != F.col("leader"))) \
@@ -319,7 +319,7 @@ def snapshot_totals_carried(feed: DataFrame) -> DataFrame:
     carried as "no value" through a parallel running count of non-NULL
     contributions.
     """
-    r = _reports(feed)
+    r = precinct_reports(feed)
     w = Window.partitionBy("precinct").orderBy("ts")
     cols = ("totalvotes", "biden", "trump")
     deltas = [F.col("__first").cast("long").alias("d_first")]
