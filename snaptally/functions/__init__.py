@@ -6,6 +6,7 @@ from snaptally.functions.columns import (
     dedupe_requests,
     first_failing,
     leader,
+    ntz,
     null_safe_join,
     outside_count,
     winning_pct,
@@ -15,6 +16,6 @@ from snaptally.functions.ordering import ordered_position, rank_desc
 __all__ = [
     "broadcast_if_small",
     "contains_word", "dedupe_requests", "first_failing", "leader",
-    "null_safe_join", "outside_count", "ordered_position", "rank_desc",
+    "ntz", "null_safe_join", "outside_count", "ordered_position", "rank_desc",
     "winning_pct",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -40,10 +41,19 @@ def contains_word(col: Column | str, word: str) -> Column:
     return c.rlike("(?i)" + re.escape(word))
 
 
+def ntz(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, free of any time zone.
+
+    ``F.lit(datetime)`` would make a session-zone timestamp, and comparing it
+    with the feed's zone-free times would convert through the session zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def outside_count(ts: Column | str = "ts", start=COUNT_START, end=COUNT_END) -> Column:
     """True when the time lies outside the count's inclusive range; NULL for NULL."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return (c < F.lit(start)) | (c > F.lit(end))
+    return (c < ntz(start)) | (c > ntz(end))
 
 
 def first_failing(*rules: tuple[str, Column]) -> Column:

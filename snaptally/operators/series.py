@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions import broadcast_if_small, leader, null_safe_join, ordered_position
+from snaptally.functions import broadcast_if_small, leader, ntz, null_safe_join, ordered_position
 from snaptally.spec import CANDIDATES, COUNT_START
 
 
@@ -142,7 +142,7 @@ def votes_per_interval(feed: DataFrame, width_seconds: int = 3600,
     bucket that has one.
     """
     width_us = int(width_seconds) * 1_000_000
-    us = F.timestamp_diff("MICROSECOND", F.lit(origin), F.col("ts"))
+    us = F.timestamp_diff("MICROSECOND", ntz(origin), F.col("ts"))
     k = F.floor((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("bigint")
     totals = snapshot_totals(feed)
     closes = (totals.select("ts").withColumn("k", k)
@@ -153,7 +153,7 @@ def votes_per_interval(feed: DataFrame, width_seconds: int = 3600,
           .withColumn("pb", F.lag("biden").over(w))
           .withColumn("pt", F.lag("trump").over(w))
           .withColumn("has_prev", F.lag(F.lit(True)).over(w)))
-    start = F.timestamp_add("MICROSECOND", F.col("k") * F.lit(width_us), F.lit(origin))
+    start = F.timestamp_add("MICROSECOND", F.col("k") * F.lit(width_us), ntz(origin))
     return b.where(F.col("has_prev")).select(
         start.alias("bucket_start"), "close_ts",
         (F.col("totalvotes") - F.col("pv")).alias("totalvotes"),
