@@ -151,30 +151,45 @@ def log_fact_deletes(spark, base):
 
 
 def correction_rejections(spark, base):
-    """Rejected requests of all seven batches with batch name and reason."""
-    out = None
-    for batch in BATCHES:
-        r = run_batch(spark, base, batch).rejected.select(
-            F.lit(batch).alias("batch"), "request_id", "reason")
-        out = r if out is None else out.unionByName(r)
-    return out
+    """Rejected requests of all seven batches with batch name and reason.
+
+    The seven validations share one dimension (one row per precinct
+    variant), kept while the union is written back, so the feed is scanned
+    for it once.
+    """
+    feed, facts, dim = _base_tables(spark, base)
+    dim = dim.persist()
+    try:
+        out = None
+        for batch in BATCHES:
+            r = run_batch(spark, base, batch, (feed, facts, dim)).rejected.select(
+                F.lit(batch).alias("batch"), "request_id", "reason")
+            out = r if out is None else out.unionByName(r)
+        return write_table(out, new_version_path(spark, "correction_rejections"))
+    finally:
+        dim.unpersist()
 
 
 def change_log_reconciliation(spark, base):
     """Per fact/dimension batch: does base +/- log reproduce the new table?"""
-    tables = _base_tables(spark, base)
-    _, facts, dim = tables
-    out = None
-    for batch in BATCHES[1:]:
-        res = run_batch(spark, base, batch, tables)
-        is_fact = batch.startswith("fact")
-        cols = list(FACT_COLUMNS if is_fact else DIM_COLUMNS)
-        new_values = None
-        if batch.endswith("updates"):
-            new_values = C.requested_values(res, read_requests(spark, base, batch), cols)
-        r = C.reconcile(batch, facts if is_fact else dim, res, cols, new_values)
-        out = r if out is None else out.unionByName(r)
-    return out
+    feed, facts, dim = _base_tables(spark, base)
+    # Every batch is reconciled against the same base tables: keep them.
+    facts, dim = facts.persist(), dim.persist()
+    try:
+        out = None
+        for batch in BATCHES[1:]:
+            res = run_batch(spark, base, batch, (feed, facts, dim))
+            is_fact = batch.startswith("fact")
+            cols = list(FACT_COLUMNS if is_fact else DIM_COLUMNS)
+            new_values = None
+            if batch.endswith("updates"):
+                new_values = C.requested_values(res, read_requests(spark, base, batch), cols)
+            r = C.reconcile(batch, facts if is_fact else dim, res, cols, new_values)
+            out = r if out is None else out.unionByName(r)
+        return write_table(out, new_version_path(spark, "change_log_reconciliation"))
+    finally:
+        facts.unpersist()
+        dim.unpersist()
 
 
 def winners_after_moves(spark, base):
