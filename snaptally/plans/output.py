@@ -1,36 +1,22 @@
-"""Where jobs write their tables.
-
-Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir`` (the same place ``DataFrame.checkpoint`` uses), so
-every executor sees what was written and a lost executor never takes a
-written table with it.  Only a local session without that setting gets a
-fresh private folder, as in tests and single-machine runs.
-"""
+"""Where jobs write their tables: new version folders under the session's
+checkpoint folder (see :mod:`snaptally.session`)."""
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaptally.session import checkpoint_root
+
 
 def output_root(spark: SparkSession) -> str:
     """The folder under which jobs write their tables."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder so jobs can write "
-                               "their tables")
-        root = tempfile.mkdtemp(prefix="snaptally-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return os.path.join(root, "snaptally")
+    return os.path.join(checkpoint_root(spark), "snaptally")
 
 
 def new_version_path(spark: SparkSession, table: str) -> str:
