@@ -44,3 +44,16 @@ def test_no_single_partition_window_over_rows(spark, name):
         body = block.split("\n")[0]
         if "windowspecdefinition(" in body and "SinglePartition" in block:
             assert "__n" in body or "sum(" in body
+
+
+def test_latest_rows_combine_map_side(spark):
+    """A hot precinct is reduced before the shuffle: partial max, no window."""
+    plan = plan_of(A.latest_snapshot(spark, data_dir("sf0.001")))
+    assert "partial_max(ts" in plan
+    assert "Window" not in plan
+
+
+def test_locality_rank_counts_values_not_rows(spark):
+    """A hot locality is ranked through a per-value histogram (partial count)."""
+    plan = plan_of(A.rank_in_locality(spark, data_dir("sf0.001")))
+    assert "partial_count(" in plan
