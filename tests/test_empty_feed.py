@@ -37,3 +37,18 @@ def empty_base(spark):
 def test_report_on_empty_feed(spark, empty_base, name):
     rows = [tuple(r) for r in getattr(A, name)(spark, empty_base).collect()]
     assert sorted(rows, key=str) == sorted(ONE_ROW.get(name, []), key=str)
+
+
+def _all_jobs():
+    from snaptally.__main__ import available_jobs
+    return sorted(n for n in available_jobs() if n not in READ_ONLY)
+
+
+@pytest.mark.parametrize("name", _all_jobs())
+def test_job_on_empty_feed(spark, empty_base, name):
+    from snaptally.__main__ import available_jobs
+    rows = available_jobs()[name](spark, empty_base).collect()
+    if name in ("refresh_all", "change_log_reconciliation", "quality_report"):
+        assert rows
+    else:
+        assert rows == []
