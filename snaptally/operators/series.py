@@ -303,7 +303,12 @@ def precinct_regressions(feed: DataFrame) -> DataFrame:
 
 def lead_changes(feed: DataFrame) -> DataFrame:
     """Reports at which a precinct's leader differs from the previous report's."""
-    r = precinct_reports(feed).withColumn("leader", leader())
+    return lead_changes_of_reports(precinct_reports(feed))
+
+
+def lead_changes_of_reports(reports: DataFrame) -> DataFrame:
+    """Lead changes from one report per (precinct, ts) with biden and trump."""
+    r = reports.withColumn("leader", leader())
     w = Window.partitionBy("precinct").orderBy("ts")
     r = r.withColumn("prev_leader", F.lag("leader").over(w))
     return r.where(F.col("prev_leader").isNotNull() & (F.col("prev_leader") != F.col("leader"))) \

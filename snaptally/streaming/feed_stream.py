@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from snaptally.functions import first_failing, leader, outside_count
+from snaptally.functions import first_failing, outside_count
 from snaptally.operators.normalize import has_geo
-from snaptally.operators.series import regressions_of_totals
+from snaptally.operators.series import lead_changes_of_reports, regressions_of_totals
 from snaptally.spec import FEED_COLUMNS, FEED_SCHEMA
 
 
@@ -226,15 +226,6 @@ _CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def _lead_changes_of(reports: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-    r = reports.withColumn("leader", leader())
-    w = Window.partitionBy("precinct").orderBy("ts")
-    r = r.withColumn("prev_leader", F.lag("leader").over(w))
-    return r.where(F.col("prev_leader").isNotNull() & (F.col("prev_leader") != F.col("leader"))) \
-        .select("precinct", "ts", "prev_leader", "leader")
-
-
 def lead_changes(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Maintain per-(precinct, time) reports and each precinct's lead changes.
 
@@ -255,7 +246,7 @@ def lead_changes(stream: DataFrame, paths: StreamPaths, available_now: bool = Tr
         current = (everything.join(touched, "precinct", "left_semi")
                    .groupBy("precinct", "ts")
                    .agg(F.max("biden").alias("biden"), F.max("trump").alias("trump")))
-        return _lead_changes_of(current)
+        return lead_changes_of_reports(current)
 
     writer = (reports.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
