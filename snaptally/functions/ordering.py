@@ -36,12 +36,13 @@ def _fill_for(dtype: T.DataType):
     return 0
 
 
-def _encode(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
-    """Key columns for ``cols``: the column itself when it cannot be NULL,
-    else a (NULL flag, filled value) pair.  Returns the key column names."""
+def _encode(df: DataFrame, cols: list[str], not_null=()) -> tuple[DataFrame, list[str]]:
+    """Key columns for ``cols``: the column itself when it cannot be NULL
+    (by schema or because the caller filtered NULLs out, ``not_null``), else
+    a (NULL flag, filled value) pair.  Returns the key column names."""
     names = []
     for c in cols:
-        if not df.schema[c].nullable:
+        if c in not_null or not df.schema[c].nullable:
             names.append(c)
             continue
         n, v = f"__n_{c}", f"__k_{c}"
@@ -60,8 +61,9 @@ def _order(df: DataFrame, value: str, desc: bool, nulls_first: bool) -> list[Col
 
 
 def _positions(df: DataFrame, parts: list[str], value: str, desc: bool, nulls_first: bool,
-               tiebreak: list[Column] | None, name: str, rank_only: bool) -> DataFrame:
-    enc, part_keys = _encode(df, parts)
+               tiebreak: list[Column] | None, name: str, rank_only: bool,
+               not_null=()) -> DataFrame:
+    enc, part_keys = _encode(df, parts, not_null)
     enc, value_keys = _encode(enc, [value])
     keys = part_keys + value_keys
     hist = enc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
@@ -91,9 +93,13 @@ def rank_desc(df: DataFrame, value: str, partition_by: list[str] | None = None,
 
 def ordered_position(df: DataFrame, partition_by: list[str], value: str,
                      tiebreak: list[Column], desc: bool = False,
-                     nulls_first: bool = True, name: str = "position") -> DataFrame:
+                     nulls_first: bool = True, name: str = "position",
+                     not_null: tuple[str, ...] = ()) -> DataFrame:
     """Number rows from 1 within ``partition_by`` by ``value`` then ``tiebreak``.
 
     Rows equal in value and tiebreak get consecutive numbers in any order.
+    ``not_null`` names partition columns the caller has already filtered
+    NULLs out of.
     """
-    return _positions(df, list(partition_by), value, desc, nulls_first, tiebreak, name, False)
+    return _positions(df, list(partition_by), value, desc, nulls_first, tiebreak, name, False,
+                      not_null)

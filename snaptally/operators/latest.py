@@ -167,7 +167,8 @@ def snapshot_leaderboard(feed: DataFrame, categories: list[str] | None = None) -
                     for c, col in cats])
     long = rows.select("ts", "precinct", F.inline(arr))
     return ordered_position(long, ["ts", "category"], "votes",
-                            [F.col("precinct").asc_nulls_first()], desc=False, nulls_first=True) \
+                            [F.col("precinct").asc_nulls_first()], desc=False, nulls_first=True,
+                            not_null=("ts",)) \
         .select("ts", "category", "precinct", "votes", "position")
 
 
