@@ -76,7 +76,8 @@ def rank_in_locality(feed: DataFrame) -> DataFrame:
         .select("precinct", "locality", "totalvotes", "ranking")
 
 
-def _candidate(name: str) -> tuple[str, str]:
+def candidate_column(name: str) -> tuple[str, str]:
+    """(display name, column) of a candidate named in any letter case."""
     for label, col in CANDIDATES:
         if name.lower() == label.lower():
             return label, col
@@ -85,7 +86,7 @@ def _candidate(name: str) -> tuple[str, str]:
 
 
 def _won_rows(latest: DataFrame, candidate: str) -> DataFrame:
-    label, own = _candidate(candidate)
+    label, own = candidate_column(candidate)
     other = [c for _, c in CANDIDATES if c != own][0]
     return latest.where(F.col(own) > F.col(other)).select(
         F.lit(label).alias("candidate"),

@@ -125,3 +125,25 @@ def test_regressions(feed):
     lead = {(r["precinct"], r["ts"]): (r["prev_leader"], r["leader"])
             for r in series.lead_changes(feed).collect()}
     assert lead == {("Birch Borough", T2): ("Tied", "Trump")}
+
+
+def test_point_lookups(feed):
+    from snaptally.operators import lookups as LK
+    assert [tuple(r) for r in LK.winner_of(feed, "Cedar Ward").collect()] == [("Tied", 50.0, 90)]
+    assert LK.winner_of(feed, "Nowhere").count() == 0
+    assert [r[0] for r in LK.rank_of(feed, "Cedar Ward").collect()] == [3]
+    assert [r[0] for r in LK.locality_rank_of(feed, "Edwards TWP").collect()] == [2]
+    assert [r["totalvotes"] for r in LK.history_of(feed, "Birch Borough").collect()] == \
+        [0, 120, 210, 160]
+    assert [r["votes"] for r in LK.candidate_votes(feed, "biden").collect()] == [16, 152, 220, 200]
+    assert [r["precinct"] for r in LK.won_by(feed, "Trump").collect()] == \
+        ["Birch Borough", "Edwards TWP"]
+    assert [r[0] for r in LK.leaderboard_at(feed, T4, "ALL").collect()] == \
+        ["Cedar Ward", "Alder Township", "Birch Borough"]
+    assert [tuple(r) for r in LK.gain_at(feed, dt.datetime(2020, 11, 4, 11, 0)).collect()] == \
+        [(None, 3600, None)]
+    assert [tuple(r) for r in LK.votes_on(feed, dt.date(2020, 11, 4)).collect()] == [(136, 146, 295)]
+    with pytest.raises(ValueError):
+        LK.votes_on(feed, dt.date(2020, 11, 12))
+    with pytest.raises(ValueError):
+        LK.candidate_votes(feed, "Hawkins")
