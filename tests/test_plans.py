@@ -35,15 +35,30 @@ def test_columns_are_pruned(spark):
     assert schemas and all("filestamp" not in s and "geo" not in s for s in schemas)
 
 
-@pytest.mark.parametrize("name", ["rank_overall", "rank_in_locality", "precincts_won",
-                                  "precinct_scorecard", "snapshot_leaderboard"])
-def test_no_single_partition_window_over_rows(spark, name):
-    """Windows without a partition key run only over per-value histograms."""
-    plan = plan_of(getattr(A, name)(spark, data_dir("sf0.001")))
-    for block in plan.split("Window [")[1:]:
-        body = block.split("\n")[0]
-        if "windowspecdefinition(" in body and "SinglePartition" in block:
-            assert "__n" in body or "sum(" in body
+def _depth(line: str) -> int:
+    m = re.search(r"[A-Za-z]", line)
+    return m.start() if m else 0
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_only_aggregates_reach_a_single_partition(spark, name):
+    """Every path from a single-partition exchange down to a file scan
+    passes through an aggregate: raw rows are never gathered in one task."""
+    lines = plan_of(getattr(A, name)(spark, data_dir("sf0.001"))).split("\n")
+    for i, line in enumerate(lines):
+        if "Scan parquet" not in line and "FileScan" not in line:
+            continue
+        depth, seen_aggregate = _depth(line), False
+        for above in reversed(lines[:i]):
+            d = _depth(above)
+            if d >= depth:
+                continue
+            depth = d
+            if "Aggregate" in above:
+                seen_aggregate = True
+            if "Exchange SinglePartition" in above:
+                assert seen_aggregate, f"raw rows gathered in one task in {name}: {above.strip()}"
+                seen_aggregate = False
 
 
 def test_latest_rows_combine_map_side(spark):
