@@ -55,3 +55,25 @@ def assert_same(df, con, sql: str, drop: tuple[str, ...] = ()):
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+
+
+def assert_positions(df, con, sql: str, tie_cols: tuple[str, ...], pos: str = "position"):
+    """Positions agree up to the order of rows tied on ``tie_cols``: for each
+    tie group, the multiset of positions is the same."""
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    idx = [cols.index(c) for c in tie_cols]
+    p = cols.index(pos)
+
+    def groups(rows_, key_idx, pos_idx):
+        out: dict = {}
+        for r in rows_:
+            key = tuple(_norm(r[i]) for i in key_idx)
+            out.setdefault(key, []).append(int(r[pos_idx]))
+        return {k: sorted(v) for k, v in out.items()}
+
+    expected = groups(res.fetchall(), idx, p)
+    got_rows = df.select(*tie_cols, pos).collect()
+    got = groups(got_rows, list(range(len(tie_cols))), len(tie_cols))
+    bad = [k for k in set(expected) | set(got) if expected.get(k) != got.get(k)]
+    assert not bad, f"{len(bad)} tie groups differ, e.g. {bad[:3]}"

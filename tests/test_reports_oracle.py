@@ -9,7 +9,7 @@ from snaptally.plans import analytics as A
 from snaptally.plans import loading as LD
 from snaptally.streaming import jobs as ST
 from tests.conftest import data_dir
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_positions, assert_same, duck
 
 CASES = [
     ("clean_feed", A.clean_feed, normalize.CLEAN_FEED_SQL),
@@ -91,3 +91,18 @@ def test_matches_oracle(spark, dataset, name, job, sql):
     folder, con = dataset
     drop = ("position",) if name in UNORDERED_POSITION else ()
     assert_same(job(spark, folder), con, sql, drop=drop)
+
+
+TIES = {
+    "precincts_won": (A.precincts_won, latest.PRECINCTS_WON_SQL, ("candidate", "diff", "precinct")),
+    "snapshot_leaderboard": (A.snapshot_leaderboard, latest.SNAPSHOT_LEADERBOARD_SQL,
+                             ("ts", "category", "votes", "precinct")),
+    "precinct_series": (A.precinct_series, series.PRECINCT_SERIES_SQL, ("precinct", "ts")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TIES))
+def test_positions_up_to_ties(spark, dataset, name):
+    folder, con = dataset
+    job, sql, tie_cols = TIES[name]
+    assert_positions(job(spark, folder), con, sql, tie_cols)
