@@ -8,7 +8,9 @@ that setting gets a fresh private folder, as in tests and one-machine runs.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +38,27 @@ def stable_root(spark: SparkSession) -> str:
     falls back to its private checkpoint folder.
     """
     return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, once per application.
+
+    Jobs whose tasks run the package's own Python call this first, so it need
+    not be installed on the executors.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="snaptally-package-"), "snaptally.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    file = os.path.join(folder, name)
+                    archive.write(file, os.path.relpath(file, os.path.dirname(package)))
+    sc.addPyFile(path)
+    _shipped.add(sc.applicationId)
