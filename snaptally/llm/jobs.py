@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.llm import bpe, jaccard_join
+from snaptally.llm import bpe, jaccard_join, mixing, quality, secret_spans
 from snaptally.session import ship_package
 
 
@@ -21,6 +21,10 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+#: Wanted shares of all tokens for each language of the corpus.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.16, "es": 0.17, "fr": 0.17}
+
+
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Each document's group of near copies, to keep one of each."""
     return jaccard_join.similar_documents(read_table(spark, base, "documents"))
@@ -29,3 +33,19 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count of every document, and digests that prove ids and round trip."""
     return bpe.round_trip_digests(read_table(spark, base, "documents"), vocabulary_path())
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is good, learned from the labelled ones."""
+    return quality.classify(read_table(spark, base, "documents"),
+                            read_table(spark, base, "labels"))
+
+
+def secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The credentials in every document, to redact them before training."""
+    return secret_spans.scan(read_table(spark, base, "documents"))
+
+
+def language_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How often to use each document so that languages get their shares of tokens."""
+    return mixing.domain_rates(read_table(spark, base, "documents"), LANGUAGE_SHARES)
