@@ -67,6 +67,29 @@ def _set_ids(value: np.ndarray, count: np.ndarray) -> np.ndarray:
                     U64(0)).view(np.int64)
 
 
+def count_vectors(value: np.ndarray, count: np.ndarray) -> list[bytes]:
+    """Each set's counts by hash group, as unsigned 16-bit integers.
+
+    The number of groups is a power of two of at least GROUPS and grows with
+    the set, so that a group holds 8 shingles at most on average; else long
+    texts would all look alike.
+    """
+    width = np.maximum(GROUPS, 1 << np.ceil(np.log2(np.maximum(count, 1) / 8)).astype(np.int64)
+                       .clip(0))
+    at = np.concatenate(([0], np.cumsum(width)))
+    doc = np.repeat(np.arange(len(count)), count)
+    group = value.view(np.int64) & (width[doc] - 1)
+    cells = np.bincount(at[doc] + group, minlength=at[-1]).astype(np.uint16)
+    return [cells[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+
+
+def overlap_bound(x: np.ndarray, y: np.ndarray) -> int:
+    """The most shingles two sets can share by their count vectors."""
+    width = min(len(x), len(y))
+    x, y = (v.reshape(-1, width).sum(0, dtype=np.int64) for v in (x, y))
+    return int(np.minimum(x, y).sum())
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Hashes of the shingles that over COMMON_SHARE of all documents hold.
 
@@ -99,15 +122,13 @@ def _profiles(docs: DataFrame, common: Broadcast) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 value, count = _sets(part, common.value)
-                doc = np.repeat(np.arange(len(count)), count)
-                groups = np.bincount(doc * GROUPS + (value & U64(GROUPS - 1)).astype(np.int64),
-                                     minlength=len(count) * GROUPS).astype(np.int32)
+                groups = count_vectors(value, count)
                 rank = np.arange(len(value)) - np.repeat(np.cumsum(count) - count, count)
                 keys = np.where(count > 0, count // 5 + 1, 0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(count, pa.int64()),
                      pa.array(_set_ids(value, count)),
-                     pa.array([g.tobytes() for g in groups.reshape(-1, GROUPS)], pa.binary()),
+                     pa.array(groups, pa.binary()),
                      list_array(value[rank < np.repeat(keys, count)].view(np.int64), keys,
                                 pa.int64())],
                     ["doc_id", "n", "node", "groups", "keys"])
@@ -266,11 +287,14 @@ def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pairs_of_runs(part: pd.DataFrame, cut: np.ndarray) -> pd.DataFrame:
-    """Search each run of rows with one key."""
-    points = np.frombuffer(b"".join(part["groups"]), np.int32).reshape(-1, GROUPS)
+    """Search each run of rows with one key, first by the coarsest counts."""
     node, sizes, label = (part[c].to_numpy() for c in ("node", "n", "label"))
+    fine = [np.frombuffer(g, np.uint16) for g in part["groups"]]
+    folds = np.array([len(g) // GROUPS for g in fine])
+    points = np.add.reduceat(np.concatenate(fine).reshape(-1, GROUPS), np.cumsum(folds) - folds,
+                             dtype=np.int32)
     size = np.diff(cut)
-    left, right = [], []
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for n in range(2, FANOUT + 1):  # runs that fit one leaf, all of one size at a time
         start = cut[:-1][size == n]
         for i in range(n - 1):
@@ -285,9 +309,12 @@ def _pairs_of_runs(part: pd.DataFrame, cut: np.ndarray) -> pd.DataFrame:
         x, y = similar_pairs(points[lo:hi], sizes[lo:hi], label[lo:hi])
         left.append(x + lo)
         right.append(y + lo)
-    none = np.zeros(0, np.int64)
-    a, b = node[np.concatenate([none, *left])], node[np.concatenate([none, *right])]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+    x, y = np.concatenate(left), np.concatenate(right)
+    a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
+    pairs = pd.DataFrame({"a": a, "b": b, "x": x, "y": y}).drop_duplicates(["a", "b"])
+    keep = [may_link(overlap_bound(fine[x], fine[y]), sizes[x] + sizes[y])
+            for x, y in zip(pairs["x"], pairs["y"])]
+    return pairs.loc[np.array(keep, bool), ["a", "b"]]
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
