@@ -99,16 +99,17 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 32 << 20):
-                value, _ = _sets(part, np.zeros(0, U64))
-                least = max(8, COMMON_SHARE * part.num_rows)
-                # a bucket of hashes that is rare holds no frequent shingle
-                bucket = (value >> U64(41)).astype(np.int64)
-                value = value[np.bincount(bucket, minlength=1 << 22)[bucket] >= least]
-                key, n = np.unique(value, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[n >= least].view(np.int64)), pa.array(n[n >= least])],
-                    ["key", "n"])
+            if not batch.num_rows:
+                continue
+            value = np.concatenate([_sets(part, np.zeros(0, U64))[0]
+                                    for part in slices(batch, "text")])
+            least = max(8, COMMON_SHARE * batch.num_rows)
+            # a bucket of hashes that is rare holds no frequent shingle
+            bucket = (value >> U64(41)).astype(np.int64)
+            value = value[np.bincount(bucket, minlength=1 << 22)[bucket] >= least]
+            key, n = np.unique(value, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[n >= least].view(np.int64)), pa.array(n[n >= least])], ["key", "n"])
 
     least = max(8, COMMON_SHARE / 2 * docs.count())
     found = (docs.select("text").mapInArrow(run, "key long, n long")
