@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.llm import bpe, jaccard_join, mixing, quality, secret_spans
+from snaptally.llm import bpe, jaccard_join, mixing, neighbours, quality, secret_spans, warc
 from snaptally.session import ship_package
 
 
@@ -49,3 +49,13 @@ def secrets(spark: SparkSession, base: str) -> DataFrame:
 def language_rates(spark: SparkSession, base: str) -> DataFrame:
     """How often to use each document so that languages get their shares of tokens."""
     return mixing.domain_rates(read_table(spark, base, "documents"), LANGUAGE_SHARES)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), "id % 20 = 0")
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all pages with repeated payloads stored once, and list the archives."""
+    return warc.archived_pages(read_table(spark, base, "pages"))
