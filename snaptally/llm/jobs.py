@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.llm import bpe, jaccard_join, mixing, neighbours, quality, secret_spans, warc
+from snaptally.llm import (bpe, jaccard_join, mixing, neighbours, page_text, quality,
+                           secret_spans, warc)
 from snaptally.session import ship_package
 
 
@@ -59,3 +60,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive all pages with repeated payloads stored once, and list the archives."""
     return warc.archived_pages(read_table(spark, base, "pages"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    return page_text.main_text(read_table(spark, base, "pages"))
