@@ -29,7 +29,7 @@ from snaptally.llm.text_arrays import hash_ranges, list_array, ragged, slices, u
 
 NONE = np.int64(2**62)
 #: Cells of the trees that advance together.
-TREE_CELLS = 1 << 21
+TREE_CELLS = 1 << 20
 
 OTHER, LETTER, NUMBER, BLANK, SPACE = range(5)
 #: Characters with the Unicode property White_Space, besides the plain space.

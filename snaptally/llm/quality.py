@@ -183,7 +183,7 @@ def scores(docs: DataFrame, net: Network) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(score(shared.value, *utf8(part.column("text"))))],
                     ["doc_id", "score"])
@@ -210,7 +210,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 yield part.filter(pa.array(score(net.value, *utf8(part.column("text"))) >= GOOD))
 
     return docs.mapInArrow(run, kind)

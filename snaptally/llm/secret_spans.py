@@ -47,7 +47,7 @@ WINDOW = 40
 #: Share of the windows that are fitted without the names of the tokens before.
 HIDE = 0.4
 UNKNOWN = [1536, 2560, 3584]
-SLICE = 8 << 20
+SLICE = 2 << 20
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *map(ord, "+/_.-"), *range(128, 256)]] = True

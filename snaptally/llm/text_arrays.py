@@ -14,7 +14,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: Text handled at once; a longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _rng = np.random.default_rng(20201103)
 #: A random odd value for each byte; capitals A-Z share the values of a-z in FOLDED.
