@@ -68,18 +68,24 @@ def _set_ids(value: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def count_vectors(value: np.ndarray, count: np.ndarray) -> list[bytes]:
-    """Each set's counts by hash group, as unsigned 16-bit integers.
+    """Each set's counts by hash group, a byte for each group.
 
     The number of groups is a power of two of at least GROUPS and grows with
-    the set, so that a group holds 8 shingles at most on average; else long
-    texts would all look alike.
+    the set, so that a group holds 4 shingles at most on average; else long
+    texts would all look alike.  A count over 255, which even hashes don't
+    give, doubles the groups.
     """
-    width = np.maximum(GROUPS, 1 << np.ceil(np.log2(np.maximum(count, 1) / 8)).astype(np.int64)
+    width = np.maximum(GROUPS, 1 << np.ceil(np.log2(np.maximum(count, 1) / 4)).astype(np.int64)
                        .clip(0))
-    at = np.concatenate(([0], np.cumsum(width)))
     doc = np.repeat(np.arange(len(count)), count)
-    group = value.view(np.int64) & (width[doc] - 1)
-    cells = np.bincount(at[doc] + group, minlength=at[-1]).astype(np.uint16)
+    while True:
+        at = np.concatenate(([0], np.cumsum(width)))
+        cells = np.bincount(at[doc] + (value.view(np.int64) & (width[doc] - 1)), minlength=at[-1])
+        high = np.flatnonzero(cells > 255)
+        if not len(high):
+            break
+        width[np.unique(np.searchsorted(at, high, "right") - 1)] *= 2
+    cells = cells.astype(np.uint8)
     return [cells[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
@@ -138,11 +144,12 @@ def _profiles(docs: DataFrame, common: Broadcast) -> DataFrame:
 
 
 def _shared_keys(profiles: DataFrame) -> DataFrame:
-    """(key, center, node, n) for every set that shares a key with another set."""
+    """(key, docs, node, n) for every set that shares a key with another set."""
     keys = profiles.select("node", F.explode("keys").alias("key"))
-    shared = write_table(keys.groupBy("key").agg(F.min("node").alias("center"),
-                                                 F.max("node").alias("last"))
-                         .where("center <> last").select("key", "center"),
+    shared = write_table(keys.groupBy("key").agg(F.min("node").alias("low"),
+                                                 F.max("node").alias("high"),
+                                                 F.count("*").alias("docs"))
+                         .where("low <> high").select("key", "docs"),
                          new_version_path(profiles.sparkSession, "shared_keys"))
     known = sieve.build(shared, "key")
 
@@ -157,7 +164,23 @@ def _shared_keys(profiles: DataFrame) -> DataFrame:
                  batch.column("n").take(pa.array(row))], ["key", "node", "n"])
 
     some = profiles.select("node", "n", "keys").mapInArrow(run, "key long, node long, n long")
-    return some.distinct().join(shared, "key").select("key", "center", "node", "n")
+    return some.distinct().join(shared, "key").select("key", "docs", "node", "n")
+
+
+def _centers(members: DataFrame) -> DataFrame:
+    """(node, center): for each set the one to try first.
+
+    The set whose keys are the most widespread stands for a key; in a group of
+    near copies that is the text they were made from, which most of them link
+    with.  A set is paired with the center of most of its keys.
+    """
+    spread = members.groupBy("node").agg(F.sum("docs").alias("spread"))
+    centers = (members.join(spread, "node").groupBy("key")
+               .agg(F.max_by("node", F.struct("spread", "node")).alias("center")))
+    return (members.join(centers, "key").where("node <> center").groupBy("node", "center")
+            .agg(F.count("*").alias("keys"), F.first("n").alias("n"))
+            .where("5 * keys >= 2 * (n div 5 + 1)")
+            .groupBy("node").agg(F.max_by("center", F.struct("keys", "center")).alias("center")))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame,
@@ -186,16 +209,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame,
                        .join(wanted, ["node", "doc_id"], "semi").select("node", "items"),
                        new_version_path(spark, "sets"))
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [9 * len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(),
-                                           assume_unique=True)) >= 4 * (len(x) + len(y))
-                    for x, y in zip(batch.column("x"), batch.column("y"))]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+    shared = F.size(F.array_intersect("x", "y"))
     return write_table(
         pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"),
+        .where(9 * shared >= 4 * (F.size("x") + F.size("y"))).select("a", "b"),
         new_version_path(spark, "links"))
 
 
@@ -290,7 +307,7 @@ def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _pairs_of_runs(part: pd.DataFrame, cut: np.ndarray) -> pd.DataFrame:
     """Search each run of rows with one key, first by the coarsest counts."""
     node, sizes, label = (part[c].to_numpy() for c in ("node", "n", "label"))
-    fine = [np.frombuffer(g, np.uint16) for g in part["groups"]]
+    fine = [np.frombuffer(g, np.uint8) for g in part["groups"]]
     folds = np.array([len(g) // GROUPS for g in fine])
     points = np.add.reduceat(np.concatenate(fine).reshape(-1, GROUPS), np.cumsum(folds) - folds,
                              dtype=np.int32)
@@ -333,10 +350,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     profiles = write_table(_profiles(docs, common), new_version_path(spark, "shingle_profiles"))
     members = write_table(_shared_keys(profiles), new_version_path(spark, "shared_members"))
 
-    near = (members.where("node <> center").groupBy("node", "center")
-            .agg(F.count("*").alias("keys"), F.first("n").alias("n"))
-            .where("5 * keys >= 2 * (n div 5 + 1)")
-            .groupBy("node").agg(F.max_by("center", F.struct("keys", "center")).alias("center")))
+    near = _centers(members)
     first = _verified(near.select(F.col("node").alias("a"), F.col("center").alias("b")), docs,
                       profiles, common)
     merged = connected_components(first, "a", "b").toDF("node", "label")
