@@ -12,6 +12,7 @@ The join is exact.  Its steps:
    finds the pairs that can be similar.  Shingles are hashed to GROUPS groups;
    the overlap of two sets is at most the sum over groups of the smaller
    count, and for a tree node the largest counts below it bound all its sets.
+   Finer counts, kept modulo 2, sort out most pairs just under the limit.
    Keys with many sets are dealt out in blocks.
 5. Pairs that survive are verified on the whole sets; connected components of
    the verified links give the result.
@@ -35,6 +36,8 @@ from snaptally.operators.components import connected_components
 from snaptally.plans.output import new_version_path, write_table
 
 GROUPS = 64
+#: Coarse counts from here on stand for any number.
+MOST = 2**16 - 1
 FANOUT = 16
 #: A shingle is common if this share of all documents has it.
 COMMON_SHARE = 0.005
@@ -68,32 +71,31 @@ def _set_ids(value: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def count_vectors(value: np.ndarray, count: np.ndarray) -> list[bytes]:
-    """Each set's counts by hash group, a byte for each group.
+    """Each set's counts by hash group: GROUPS counts, then finer ones modulo 2.
 
-    The number of groups is a power of two of at least GROUPS and grows with
-    the set, so that a group holds 4 shingles at most on average; else long
-    texts would all look alike.  A count over 255, which even hashes don't
-    give, doubles the groups.
+    The counts are unsigned 16-bit integers.  Of the finer groups, at least as
+    many as shingles, only a bit each is kept, whether the count is odd.
     """
-    width = np.maximum(GROUPS, 1 << np.ceil(np.log2(np.maximum(count, 1) / 4)).astype(np.int64)
-                       .clip(0))
     doc = np.repeat(np.arange(len(count)), count)
-    while True:
-        at = np.concatenate(([0], np.cumsum(width)))
-        cells = np.bincount(at[doc] + (value.view(np.int64) & (width[doc] - 1)), minlength=at[-1])
-        high = np.flatnonzero(cells > 255)
-        if not len(high):
-            break
-        width[np.unique(np.searchsorted(at, high, "right") - 1)] *= 2
-    cells = cells.astype(np.uint8)
-    return [cells[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-
-
-def overlap_bound(x: np.ndarray, y: np.ndarray) -> int:
-    """The most shingles two sets can share by their count vectors."""
+    group = value.view(np.int64)
+    coarse = np.bincount(doc * GROUPS + (group & (GROUPS - 1)), minlength=len(count) * GROUPS)
+    coarse = np.minimum(coarse, MOST).astype(np.uint16).reshape(-1, GROUPS)
+    width = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(count, 1))).astype(np.int64))
+    at = np.concatenate(([0], np.cumsum(width)))
+    odd = np.packbits((np.bincount(at[doc] + (group & (width[doc] - 1)), minlength=at[-1]) & 1)
+                      .astype(np.uint8))
+    at = (at // 8).tolist()
+    return [c.tobytes() + odd[a:b].tobytes() for c, a, b in zip(coarse, at[:-1], at[1:])]
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """The fewest shingles that only one of two sets has, by their odd counts.
+
+    A group whose counts differ by an odd number holds at least one.
+    """
     width = min(len(x), len(y))
-    x, y = (v.reshape(-1, width).sum(0, dtype=np.int64) for v in (x, y))
-    return int(np.minimum(x, y).sum())
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, width), 0) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -307,10 +309,9 @@ def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _pairs_of_runs(part: pd.DataFrame, cut: np.ndarray) -> pd.DataFrame:
     """Search each run of rows with one key, first by the coarsest counts."""
     node, sizes, label = (part[c].to_numpy() for c in ("node", "n", "label"))
-    fine = [np.frombuffer(g, np.uint8) for g in part["groups"]]
-    folds = np.array([len(g) // GROUPS for g in fine])
-    points = np.add.reduceat(np.concatenate(fine).reshape(-1, GROUPS), np.cumsum(folds) - folds,
-                             dtype=np.int32)
+    points = np.stack([np.frombuffer(g, np.uint16, GROUPS) for g in part["groups"]])
+    points = np.where(points == MOST, 2**24, points.astype(np.int32))
+    odd = [np.frombuffer(g, np.uint8, offset=2 * GROUPS) for g in part["groups"]]
     size = np.diff(cut)
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for n in range(2, FANOUT + 1):  # runs that fit one leaf, all of one size at a time
@@ -330,7 +331,7 @@ def _pairs_of_runs(part: pd.DataFrame, cut: np.ndarray) -> pd.DataFrame:
     x, y = np.concatenate(left), np.concatenate(right)
     a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
     pairs = pd.DataFrame({"a": a, "b": b, "x": x, "y": y}).drop_duplicates(["a", "b"])
-    keep = [may_link(overlap_bound(fine[x], fine[y]), sizes[x] + sizes[y])
+    keep = [9 * least_difference(odd[x], odd[y]) <= sizes[x] + sizes[y]
             for x, y in zip(pairs["x"], pairs["y"])]
     return pairs.loc[np.array(keep, bool), ["a", "b"]]
 
