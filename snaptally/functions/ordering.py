@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 _FILL = {
     T.StringType: "",
-    T.TimestampNTZType: _dt.datetime(1970, 1, 1),
+    T.TimestampNTZType: "1970-01-01 00:00:00",
     T.TimestampType: _dt.datetime(1970, 1, 1),
     T.DateType: _dt.date(1970, 1, 1),
     T.BooleanType: False,
@@ -47,7 +47,8 @@ def _encode(df: DataFrame, cols: list[str], not_null=()) -> tuple[DataFrame, lis
             continue
         n, v = f"__n_{c}", f"__k_{c}"
         df = df.withColumn(n, F.col(c).isNull()).withColumn(
-            v, F.coalesce(F.col(c), F.lit(_fill_for(df.schema[c].dataType))))
+            v, F.coalesce(F.col(c), F.lit(_fill_for(df.schema[c].dataType))
+                          .cast(df.schema[c].dataType)))
         names += [n, v]
     return df, names
 

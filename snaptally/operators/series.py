@@ -187,13 +187,15 @@ def regressions_of_totals(totals: DataFrame) -> DataFrame:
 def regression_attribution(feed: DataFrame) -> DataFrame:
     """For each regression snapshot, the precincts whose change was negative.
 
+    Only rows with a time and a precinct count, for the totals too.
+
     A precinct's value at a snapshot is the sum of its totals there (0 when
     absent).  Only the few (regression, previous) time pairs are joined to
     the per-(precinct, time) sums, so the work scales with the rows of those
     snapshots.
     """
     rows = feed.where(F.col("ts").isNotNull() & F.col("precinct").isNotNull())
-    regs = total_regressions(feed).select("ts", "prev_ts")
+    regs = total_regressions(rows).select("ts", "prev_ts")
     # Only rows of regression snapshots and their predecessors are summed;
     # the set of those times is at most the number of snapshots.
     times = regs.select("ts").unionByName(regs.select(F.col("prev_ts").alias("ts"))).distinct()
@@ -223,7 +225,7 @@ def locality_regression_attribution(feed: DataFrame) -> DataFrame:
     reported at the previous snapshot but not at the regression snapshot.
     """
     rows = feed.where(F.col("ts").isNotNull() & F.col("precinct").isNotNull())
-    regs = total_regressions(feed).select("ts", "prev_ts")
+    regs = total_regressions(rows).select("ts", "prev_ts")
     times = regs.select("ts").unionByName(regs.select(F.col("prev_ts").alias("ts"))).distinct()
     at = rows.join(broadcast_if_small(times), "ts", "left_semi")
     # Locality may be NULL: join on a NULL flag and a filled value instead.
@@ -394,6 +396,9 @@ totals AS (SELECT ts, CAST(sum(totalvotes) AS BIGINT) AS total, CAST(sum(biden)
 prevs AS (SELECT a.ts, (SELECT max(b.ts) FROM totals b WHERE b.ts < a.ts) AS prev_ts FROM totals a)
 """
 
+# the same over rows that name a precinct
+_KEYED_TOTALS = _TOTALS.replace("WHERE ts IS NOT NULL", "WHERE ts IS NOT NULL AND precinct IS NOT NULL")
+
 CANDIDATE_SERIES_SQL = """
 SELECT 'Biden' AS candidate, ts, CAST(sum(biden) AS BIGINT) AS votes FROM tally_feed
 WHERE ts IS NOT NULL GROUP BY ts
@@ -467,7 +472,7 @@ FROM prevs p JOIN totals c ON c.ts = p.ts JOIN totals o ON o.ts = p.prev_ts
 WHERE c.total < o.total
 """
 
-REGRESSION_ATTRIBUTION_SQL = "WITH " + _TOTALS + """,
+REGRESSION_ATTRIBUTION_SQL = "WITH " + _KEYED_TOTALS + """,
 regs AS (SELECT p.ts, p.prev_ts FROM prevs p JOIN totals c ON c.ts = p.ts
          JOIN totals o ON o.ts = p.prev_ts WHERE c.total < o.total),
 pts AS (SELECT precinct, ts, CAST(sum(totalvotes) AS BIGINT) AS v FROM tally_feed
@@ -578,7 +583,7 @@ END AS reason
 FROM tally_feed
 """
 
-LOCALITY_REGRESSION_ATTRIBUTION_SQL = "WITH " + _TOTALS + """,
+LOCALITY_REGRESSION_ATTRIBUTION_SQL = "WITH " + _KEYED_TOTALS + """,
 regs AS (SELECT p.ts, p.prev_ts FROM prevs p JOIN totals c ON c.ts = p.ts
          JOIN totals o ON o.ts = p.prev_ts WHERE c.total < o.total),
 r AS (SELECT * FROM tally_feed WHERE ts IS NOT NULL AND precinct IS NOT NULL),

@@ -8,7 +8,9 @@ that setting gets a fresh private folder, as in tests and one-machine runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import zipfile
 
@@ -40,6 +42,12 @@ def stable_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
 
 
+def source_key(base: str) -> str:
+    """A name for a source folder that does not depend on the working directory."""
+    full = base if re.match(r"\w+:/", base) else os.path.abspath(base)
+    return hashlib.sha256(full.rstrip("/").encode()).hexdigest()[:16]
+
+
 _shipped: set[str] = set()
 
 

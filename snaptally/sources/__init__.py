@@ -3,8 +3,8 @@
 from snaptally.sources.feed import (
     read_feed,
     read_requests,
-    stream_feed,
+    stream_feed, stream_table,
     table_path,
 )
 
-__all__ = ["read_feed", "read_requests", "stream_feed", "table_path"]
+__all__ = ["read_feed", "read_requests", "stream_feed", "stream_table", "table_path"]

@@ -30,6 +30,12 @@ def read_requests(spark: SparkSession, base: str, kind: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMAS[kind]).parquet(table_path(base, kind))
 
 
+def stream_table(spark: SparkSession, base: str, name: str = "tally_feed") -> DataFrame:
+    """A table under ``base`` as a stream, be it one file or a directory of part files."""
+    # a pattern, since the stream source takes a plain path for a directory
+    return spark.readStream.schema(FEED_SCHEMA).parquet(table_path(base, name)[:-1] + "[t]")
+
+
 def stream_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of Parquet files landing in ``folder``.

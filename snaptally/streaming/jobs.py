@@ -8,60 +8,62 @@ tables current as new files arrive.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.plans.output import new_version_path
-from snaptally.sources import stream_feed
+from snaptally.session import source_key, stable_root
+from snaptally.sources import stream_table
 from snaptally.streaming import feed_stream as FS
 
-FEED_FILE = "tally_feed.parquet"
-
 
-def _paths(spark: SparkSession, name: str) -> FS.StreamPaths:
-    return FS.StreamPaths(new_version_path(spark, f"streams/{name}"))
+def _paths(spark: SparkSession, base: str, name: str) -> FS.StreamPaths:
+    """State and progress, kept for each source folder so that a later run resumes."""
+    return FS.StreamPaths(os.path.join(stable_root(spark), "snaptally", "streams",
+                                       source_key(base), name))
 
 
 def _source(spark: SparkSession, base: str) -> DataFrame:
-    return stream_feed(spark, base, FEED_FILE)
+    return stream_table(spark, base)
 
 
 def stream_latest_state(spark: SparkSession, base: str) -> DataFrame:
     """Each precinct's latest row, maintained from the streamed feed."""
-    p = _paths(spark, "latest_state")
+    p = _paths(spark, base, "latest_state")
     FS.latest_state(_source(spark, base), p)
     return FS.read_latest_state(spark, p)
 
 
 def stream_clean_feed(spark: SparkSession, base: str) -> DataFrame:
     """The clean feed, built by a streaming dedup."""
-    p = _paths(spark, "clean_feed")
+    p = _paths(spark, base, "clean_feed")
     FS.clean_feed(_source(spark, base), p)
     return FS.read_clean_feed(spark, p)
 
 
 def stream_snapshot_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-snapshot totals maintained from the streamed feed."""
-    p = _paths(spark, "snapshot_totals")
+    p = _paths(spark, base, "snapshot_totals")
     FS.snapshot_totals(_source(spark, base), p)
     return FS.read_snapshot_totals(spark, p)
 
 
 def stream_regression_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Current regression alerts maintained from the streamed feed."""
-    p = _paths(spark, "snapshot_totals")
+    p = _paths(spark, base, "snapshot_totals")
     FS.snapshot_totals(_source(spark, base), p)
     return FS.read_regression_alerts(spark, p)
 
 
 def stream_quality_gate(spark: SparkSession, base: str) -> DataFrame:
     """Every streamed row with the first rule it breaks (NULL if accepted)."""
-    p = _paths(spark, "quality_gate")
+    p = _paths(spark, base, "quality_gate")
     FS.quality_gate(_source(spark, base), p)
     return FS.read_quality_gate(spark, p)
 
 
 def stream_lead_changes(spark: SparkSession, base: str) -> DataFrame:
     """Lead changes maintained from the streamed feed."""
-    p = _paths(spark, "lead_changes")
+    p = _paths(spark, base, "lead_changes")
     FS.lead_changes(_source(spark, base), p)
     return FS.read_lead_changes(spark, p)

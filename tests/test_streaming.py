@@ -87,3 +87,20 @@ def test_stream_quality_gate(spark, arrivals):
     _same(got, feed.withColumn("reason", FS.gate_reason(feed)))
     reasons = {r[0] for r in got.select("reason").distinct().collect()}
     assert {None, "missing_key", "empty_geo"} <= reasons
+
+
+def test_jobs_read_a_feed_of_part_files_and_resume(spark, tmp_path):
+
+    from snaptally.streaming import jobs
+
+    base = str(tmp_path)
+    feed = read_feed(spark, data_dir("sf0.001"))
+    early = feed.where("ts < timestamp_ntz'2020-11-05 00:00:00'")
+    early.repartition(3).write.parquet(f"{base}/tally_feed.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(jobs.stream_snapshot_totals(spark, base)) == \
+        rows(series.snapshot_totals(read_feed(spark, base))
+             .select(*jobs.stream_snapshot_totals(spark, base).columns))
+    feed.subtract(early).write.mode("append").parquet(f"{base}/tally_feed.parquet")
+    again = jobs.stream_snapshot_totals(spark, base)
+    assert rows(again) == rows(series.snapshot_totals(read_feed(spark, base)).select(*again.columns))
