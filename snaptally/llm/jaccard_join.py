@@ -277,9 +277,19 @@ def similar_pairs(points: np.ndarray, sizes: np.ndarray,
 
 def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets that share a key, belong to different groups of copies
-    and can be similar by their count vectors."""
-    spread = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                        F.count("*").alias("sets")).where("low <> high")
+    and can be similar by their count vectors.
+
+    The shingles of a passage are often held by the very same sets.  Such keys
+    give the same pairs, so one of them is searched; a digest of 128 bits tells
+    which keys have the same sets.
+    """
+    spread = (members.groupBy("key")
+              .agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                   F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("digest"),
+                   F.bit_xor(F.xxhash64("node", F.lit(1))).alias("digest2"))
+              .where("low <> high")
+              .groupBy("sets", "digest", "digest2").agg(F.min("key").alias("key"))
+              .select("key", "sets"))
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (members.join(spread, "key").join(groups, "node").withColumn("blocks", blocks)
@@ -351,9 +361,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     profiles = write_table(_profiles(docs, common), new_version_path(spark, "shingle_profiles"))
     members = write_table(_shared_keys(profiles), new_version_path(spark, "shared_members"))
 
-    near = _centers(members)
-    first = _verified(near.select(F.col("node").alias("a"), F.col("center").alias("b")), docs,
-                      profiles, common)
+    near = write_table(_centers(members).toDF("a", "b"), new_version_path(spark, "set_centers"))
+    first = _verified(near, docs, profiles, common)
     merged = connected_components(first, "a", "b").toDF("node", "label")
     labelled = (members.join(merged, "node", "left")
                 .select("key", "node", "n", F.coalesce("label", "node").alias("label")))
