@@ -11,11 +11,11 @@ from snaptally.functions.columns import (
     outside_count,
     winning_pct,
 )
-from snaptally.functions.ordering import ordered_position, rank_desc
+from snaptally.functions.ordering import ordered_position, rank_desc, sorted_position
 
 __all__ = [
     "broadcast_if_small",
     "contains_word", "dedupe_requests", "first_failing", "leader",
     "ntz", "null_safe_join", "outside_count", "ordered_position", "rank_desc",
-    "winning_pct",
+    "sorted_position", "winning_pct",
 ]

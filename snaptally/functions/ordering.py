@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaptally.plans.output import new_version_path, write_table
+
 _FILL = {
     T.StringType: "",
     T.TimestampNTZType: "1970-01-01 00:00:00",
@@ -36,13 +38,12 @@ def _fill_for(dtype: T.DataType):
     return 0
 
 
-def _encode(df: DataFrame, cols: list[str], not_null=()) -> tuple[DataFrame, list[str]]:
+def _encode(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
     """Key columns for ``cols``: the column itself when it cannot be NULL
-    (by schema or because the caller filtered NULLs out, ``not_null``), else
-    a (NULL flag, filled value) pair.  Returns the key column names."""
+    (by schema), else a (NULL flag, filled value) pair.  Returns the key column names."""
     names = []
     for c in cols:
-        if c in not_null or not df.schema[c].nullable:
+        if not df.schema[c].nullable:
             names.append(c)
             continue
         n, v = f"__n_{c}", f"__k_{c}"
@@ -62,9 +63,9 @@ def _order(df: DataFrame, value: str, desc: bool, nulls_first: bool) -> list[Col
 
 
 def _positions(df: DataFrame, parts: list[str], value: str, desc: bool, nulls_first: bool,
-               tiebreak: list[Column] | None, name: str, rank_only: bool,
-               not_null=()) -> DataFrame:
-    enc, part_keys = _encode(df, parts, not_null)
+               tiebreak: list[Column] | None, name: str,
+               rank_only: bool) -> DataFrame:
+    enc, part_keys = _encode(df, parts)
     enc, value_keys = _encode(enc, [value])
     keys = part_keys + value_keys
     hist = enc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
@@ -94,13 +95,38 @@ def rank_desc(df: DataFrame, value: str, partition_by: list[str] | None = None,
 
 def ordered_position(df: DataFrame, partition_by: list[str], value: str,
                      tiebreak: list[Column], desc: bool = False,
-                     nulls_first: bool = True, name: str = "position",
-                     not_null: tuple[str, ...] = ()) -> DataFrame:
+                     nulls_first: bool = True, name: str = "position"
+                     ) -> DataFrame:
     """Number rows from 1 within ``partition_by`` by ``value`` then ``tiebreak``.
 
     Rows equal in value and tiebreak get consecutive numbers in any order.
-    ``not_null`` names partition columns the caller has already filtered
-    NULLs out of.
     """
-    return _positions(df, list(partition_by), value, desc, nulls_first, tiebreak, name, False,
-                      not_null)
+    return _positions(df, list(partition_by), value, desc, nulls_first, tiebreak, name, False)
+
+
+def sorted_position(df: DataFrame, partition_by: list[str], order: list[str],
+                    name: str = "position") -> DataFrame:
+    """Number rows from 1 within ``partition_by`` by ``order``, NULLs first.
+
+    The rows are range-partitioned over all keys, so neither a large group nor
+    many equal values end up in one task; each task's rows get their place in
+    it, and the rows of earlier tasks are added from counts per task and group.
+    The sorted rows are written once, so all steps see the same order.  Rows
+    equal in all keys get consecutive numbers in any order.  Columns of
+    ``partition_by`` must not hold NULLs.
+    """
+    keys = [*partition_by, *order]
+    rows = write_table(
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .withColumn("__at", F.monotonically_increasing_id()),
+        new_version_path(df.sparkSession, "sorted_rows"))
+    # the upper bits of __at are the task's number
+    rows = rows.withColumn("__task", F.shiftright("__at", 33))
+    earlier = Window.partitionBy(*partition_by).orderBy("__task") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*partition_by, "__task")
+              .agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__n"))
+              .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))))
+    place = F.col("__at") - F.col("__first") + F.col("__before") + 1
+    return (rows.join(starts, [*partition_by, "__task"])
+            .select(*df.columns, place.cast("int").alias(name)))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions import leader, null_safe_join, ordered_position, rank_desc, winning_pct
+from snaptally.functions import (leader, null_safe_join, ordered_position, rank_desc,
+                                 sorted_position, winning_pct)
 from snaptally.spec import CANDIDATES
 
 
@@ -167,9 +168,7 @@ def snapshot_leaderboard(feed: DataFrame, categories: list[str] | None = None) -
     arr = F.array(*[F.struct(F.lit(c).alias("category"), F.col(col).alias("votes"))
                     for c, col in cats])
     long = rows.select("ts", "precinct", F.inline(arr))
-    return ordered_position(long, ["ts", "category"], "votes",
-                            [F.col("precinct").asc_nulls_first()], desc=False, nulls_first=True,
-                            not_null=("ts",)) \
+    return sorted_position(long, ["ts", "category"], ["votes", "precinct"]) \
         .select("ts", "category", "precinct", "votes", "position")
 
 

@@ -281,3 +281,21 @@ def projected_final_margin(spark, base):
 def snapshot_anomaly_scores(spark, base):
     """Anomaly scores of snapshot gains and precinct report changes."""
     return forecast.snapshot_anomaly_scores(_feed(spark, base))
+
+
+#: Every report of this module; a full refresh writes them all.
+REPORTS = (
+    clean_feed, latest_snapshot, precinct_winner, rank_overall, rank_in_locality, precincts_won,
+    precincts_won_count, precincts_full_lead, earliest_over_threshold, snapshot_leaderboard,
+    precinct_scorecard, locality_summary, normalised_latest_winners, class_result_township,
+    class_result_borough, class_result_ward, class_results, precinct_series, candidate_series,
+    gain_delta, gain_ratio, rank_timestamps, daily_close, votes_per_day, votes_per_interval,
+    locality_series, total_regressions, regression_attribution, locality_regression_attribution,
+    precinct_completeness, precinct_gains, precinct_regressions, lead_changes,
+    snapshot_totals_carried, snapshot_coverage, stale_precincts, dependency_violations,
+    primary_key_violations, foreign_key_violations, check_totals_cover_parts, check_time_range,
+    check_monotone_across_pivot, pivot_violations, two_candidate_rows, snapshot_at,
+    cleaning_audit, approx_latest_total_quantiles, approx_distinct_precincts_per_snapshot,
+    approx_percent_rank, turnout_forecast_by_locality, projected_final_margin,
+    snapshot_anomaly_scores,
+)
