@@ -5,7 +5,7 @@ makes all vectors equally long, so that the largest inner product is the
 smallest distance.  A vector near the border of several lists is stored in
 each of them.  A small graph over the centroids, which fits in memory, is
 searched for the lists of a query: those whose centroid is not much farther
-than the nearest one.  Long lists are cut into parts of equal size, so one
+than the nearest one, and the next ones while they hold too few vectors.  Long lists are cut into parts of equal size, so one
 popular region or vector never becomes one task.
 """
 
@@ -22,14 +22,18 @@ from snaptally.plans.output import new_version_path, write_table
 
 #: Vectors that the centroids are fitted on, at most.
 SAMPLE = 20_000
-#: Vectors for each list, and the most lists there are.
+#: Vectors for each list, and how many of them the sample must have at least.
+#: A centroid of fewer lies nearer to those few than to the others of its list,
+#: and distances to centroids then no longer tell where neighbours are.
 PER_LIST = 256
-MOST_LISTS = 4096
+SAMPLED = 100
 #: A vector is stored in up to COPIES lists within this ratio of the nearest.
 COPIES = 4
 BORDER = 1.15
 #: A query reads the lists within this ratio of the nearest.
 REACH = 1.13
+#: It reads on until its lists hold this many times the vectors asked for.
+SPARE = 4
 #: Vectors, and queries, that one group of a task compares.
 PART = 4096
 DEGREE = 16
@@ -74,11 +78,21 @@ def _squares(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
                       - 2 * points @ centroids.T, 0)
 
 
-def search_lists(lists: Lists, points: np.ndarray, ratio: float) -> np.ndarray:
+def count_lists(vectors: int) -> int:
+    """How many lists to keep so many vectors in."""
+    return max(1, min(vectors // PER_LIST, SAMPLE // SAMPLED))
+
+
+def search_lists(lists: Lists, points: np.ndarray, ratio: float,
+                 held: np.ndarray | None = None, least: int = 0) -> np.ndarray:
     """Distance of each point to the lists within ``ratio`` of its nearest; else infinity.
 
+    Where these hold fewer than ``least`` vectors, the next nearest lists are
+    added until they do; ``held`` has the number of vectors in each list.
+
     A best-first walk over the graph: each point opens its nearest unopened
-    centroid until all that are left lie beyond the ratio.
+    centroid until all that are left lie beyond the ratio and the opened ones
+    hold enough.
     """
     rows, count = len(points), len(lists.centroids)
     found = np.full((rows, count), np.inf)
@@ -87,18 +101,27 @@ def search_lists(lists: Lists, points: np.ndarray, ratio: float) -> np.ndarray:
     found[:, start] = np.sqrt(_squares(points, lists.centroids[start]))
     squares = (points**2).sum(1)
     norms = (lists.centroids**2).sum(1)
+    held = np.zeros(count, np.int64) if held is None else held
+    opened = np.zeros(rows, np.int64)
     row = np.arange(rows)
     while len(row):
         open_ = np.where(closed[row], np.inf, found[row])
         at = open_.argmin(1)
-        go = open_[np.arange(len(row)), at] <= ratio * found[row].min(1) + 1e-12
+        far = open_[np.arange(len(row)), at]
+        go = (far <= ratio * found[row].min(1) + 1e-12) | (np.isfinite(far) & (opened[row] < least))
         row, at = row[go], at[go]
         closed[row, at] = True
+        opened[row] += held[at]
         beside = lists.graph[at]
         inner = np.einsum("rd,rkd->rk", points[row], lists.centroids[beside])
         found[row[:, None], beside] = np.sqrt(
             np.maximum(squares[row, None] + norms[beside] - 2 * inner, 0))
-    found[found > ratio * found.min(1, keepdims=True) + 1e-12] = np.inf
+    beyond = found > ratio * found.min(1, keepdims=True) + 1e-12
+    few = np.flatnonzero(np.where(beyond, 0, held).sum(1) < least)
+    order = np.argsort(found[few], 1)
+    nearer = np.cumsum(held[order], 1) - held[order]
+    beyond[few[:, None], order] &= nearer >= least
+    found[beyond] = np.inf
     return found
 
 
@@ -132,11 +155,11 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "ve
         return spark.createDataFrame([], schema)
     usable = usable.where(F.size("v") == sizes["size"])
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toPandas()
-    count = int(np.clip(sizes["n"] // PER_LIST, 1, MOST_LISTS))
+    count = count_lists(sizes["n"])
     lists = spark.sparkContext.broadcast(
         fit_lists(np.stack(sample["v"]), count, float(np.sqrt(sizes["square"]))))
 
-    def place(queries: bool):
+    def place(queries: bool, held: np.ndarray | None = None):
         def run(parts):
             for part in parts:
                 for lo in range(0, len(part), 512):
@@ -144,29 +167,35 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "ve
                     v = np.stack(some["v"])
                     points = (np.column_stack((v, np.zeros(len(v)))) if queries
                               else _longer(v, lists.value.length))
-                    far = search_lists(lists.value, points, reach if queries else BORDER)
+                    far = (search_lists(lists.value, points, reach, held, SPARE * k + 1) if queries
+                           else search_lists(lists.value, points, BORDER))
+                    home = far.argmin(1)
                     if not queries and far.shape[1] > COPIES:
                         last = np.partition(far, COPIES - 1, axis=1)[:, COPIES - 1:COPIES]
                         far[far > last] = np.inf
                     row, at = np.nonzero(np.isfinite(far))
                     yield pd.DataFrame({"list": at, "id": some["id"].to_numpy()[row],
-                                        "v": some["v"].to_numpy()[row]})
+                                        "v": some["v"].to_numpy()[row], "home": at == home[row]})
         return run
 
-    kind = "list long, id long, v array<double>"
+    kind = "list long, id long, v array<double>, home boolean"
     # bring queries to the common length too: only their direction matters to the search
     scale = F.lit(float(np.sqrt(sizes["square"]))) / F.sqrt(
         F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     stored = write_table(usable.mapInPandas(place(False), kind),
                          new_version_path(spark, "posting_lists"))
+    # every vector counts in its nearest list only, so that no copy passes for another vector
+    held = np.zeros(len(lists.value.centroids), np.int64)
+    for row in stored.where("home").groupBy("list").count().collect():
+        held[row["list"]] = row["count"]
     asked = (usable.where(is_query).select("id", F.transform("v", lambda x: x * scale).alias("v"))
-             .mapInPandas(place(True), kind).select("list", "id"))
+             .mapInPandas(place(True, held), kind).select("list", "id"))
     asked = write_table(asked, new_version_path(spark, "list_queries"))
 
     def parts(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
 
-    # one row per list, MOST_LISTS at most
+    # one row per list
     deal = F.broadcast(parts(stored, "n_stored").join(parts(asked, "n_asked"), "list"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")

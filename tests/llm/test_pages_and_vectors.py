@@ -74,3 +74,35 @@ def test_neighbours_against_brute_force(spark):
         assert own == sorted(own, key=lambda p: (-p[1], p[0])) and len(own) == 20
     assert hits >= 0.9 * 20 * len(found)
     assert neighbours.nearest(table.limit(0), "id % 20 = 0").count() == 0
+
+
+def test_queries_read_on_until_they_have_enough(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PER_LIST", 8)
+    vectors = np.random.default_rng(2).normal(size=(1000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, "id % 20 = 0", reach=1.0).groupBy("query_id").count()
+    assert [r["count"] for r in found.collect()] == [20] * 50
+
+
+def test_recall_holds_among_a_million_vectors():
+    rng = np.random.default_rng(3)
+    n, sampled = 1_000_000, neighbours.SAMPLE
+    vectors = rng.normal(size=(n, 64)).astype(np.float32)
+    vectors += rng.normal(size=(10, 64)).astype(np.float32)[rng.integers(0, 10, n)] * 0.35
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    lists = neighbours.fit_lists(vectors[:sampled].astype(float), neighbours.count_lists(n), 1.0)
+    for first in (0, sampled):  # queries that the centroids were fitted on, and others
+        asked = np.arange(first, first + 100)
+        score = vectors[asked] @ vectors.T
+        score[np.arange(100), asked] = -np.inf
+        best = np.argpartition(-score, 20, axis=1)[:, :20]
+        read = neighbours.search_lists(lists, np.pad(vectors[asked].astype(float), ((0, 0), (0, 1))),
+                                       neighbours.REACH)
+        hits = 0
+        for own, near in zip(np.isfinite(read), best):
+            far = neighbours.search_lists(
+                lists, np.pad(vectors[near].astype(float), ((0, 0), (0, 1))), neighbours.BORDER)
+            last = np.sort(far, axis=1)[:, neighbours.COPIES - 1:neighbours.COPIES]
+            hits += (np.isfinite(far) & (far <= last) & own).any(1).sum()
+        assert hits >= 0.9 * 20 * 100
