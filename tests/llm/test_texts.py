@@ -127,6 +127,36 @@ def test_fingerprints_and_their_search(spark):
         if a < b and (int(a, 16) ^ int(b, 16)).bit_count() <= fingerprints.RADIUS}
 
 
+def test_edited_texts_are_close(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(100):
+        words = _words(rng, 300, 3000)
+        edited = list(words)
+        for at in rng.sample(range(300), 3):
+            edited[at] = "new" + edited[at]
+        texts += [" ".join(words), " ".join(edited)]
+    prints = fingerprints.fingerprints(_docs(spark, texts).select("doc_id", "text"),
+                                       {"text": "fingerprint"}).cache()
+    by_id = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
+    found = [tuple(r) for r in fingerprints.close_fingerprints(prints).collect()]
+    copies = {tuple(sorted((by_id[i], by_id[i + 1]))) for i in range(1, 200, 2)}
+    assert len(copies & set(found)) >= 95 and set(found) <= copies
+
+
+def test_close_fingerprints_of_a_common_block(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "PART", 50)
+    rng = random.Random(9)
+    first = rng.getrandbits(128)
+    values = sorted({first ^ sum(1 << b for b in rng.sample(range(128), rng.randrange(12)))
+                     for _ in range(400)})
+    found = fingerprints.close_fingerprints(
+        spark.createDataFrame([(f"{v:032x}",) for v in values], "fingerprint string")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (f"{a:032x}", f"{b:032x}") for i, a in enumerate(values) for b in values[i + 1:]
+        if (a ^ b).bit_count() <= fingerprints.RADIUS]
+
+
 def test_quality_on_held_out_documents(spark):
     """Made-up good prose and made-up shouting; labels of held-out rows are not used."""
     rng = random.Random(6)
