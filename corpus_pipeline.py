@@ -36,7 +36,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until languages have their shares; none is dropped."""
     ship_package(spark)
-    return mixing.mix(docs, LANGUAGE_SHARES, least=1.0)
+    return mixing.mix(docs, LANGUAGE_SHARES, vocabulary_path(), least=1.0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

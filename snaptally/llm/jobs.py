@@ -49,7 +49,8 @@ def secrets(spark: SparkSession, base: str) -> DataFrame:
 
 def language_rates(spark: SparkSession, base: str) -> DataFrame:
     """How often to use each document so that languages get their shares of tokens."""
-    return mixing.domain_rates(read_table(spark, base, "documents"), LANGUAGE_SHARES)
+    return mixing.domain_rates(read_table(spark, base, "documents"), LANGUAGE_SHARES,
+                               vocabulary_path())
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.llm.text_arrays import SPACE, list_array, slices, utf8
+from snaptally.llm.bpe import encode_texts, read_vocabulary
+from snaptally.llm.text_arrays import list_array, slices, utf8
 from snaptally.plans.output import new_version_path, write_table
 
 BINS = 2048
@@ -108,14 +109,14 @@ def _members(batch: pa.RecordBatch, n: int) -> np.ndarray:
     return batch.column("posterior").flatten().to_numpy().reshape(-1, n)
 
 
-def domain_rates(docs: DataFrame, targets: dict[str, float], domain: str = "lang",
-                 least: float = 0.0) -> DataFrame:
+def domain_rates(docs: DataFrame, targets: dict[str, float], vocabulary_path: str,
+                 domain: str = "lang", least: float = 0.0) -> DataFrame:
     """(doc_id, n_tokens, posterior, rate, copies) for every row of ``docs``.
 
     ``targets`` gives each domain's wanted share of all tokens and
     is scaled to sum to 1; ``domain`` names the column with known domains, which only the
-    classifier's sample uses.  n_tokens counts runs without ASCII white space;
-    null texts have none.  posterior has one probability per domain in the
+    classifier's sample uses.  n_tokens counts the tokens that the vocabulary
+    encodes the text in; null texts have none.  posterior has one probability per domain in the
     order of ``targets``.  copies is the rate rounded up or down by a hash of
     the row, so that its mean over like documents is the rate.
 
@@ -128,19 +129,16 @@ def domain_rates(docs: DataFrame, targets: dict[str, float], domain: str = "lang
     wanted /= wanted.sum()
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(learn(docs, domain, names))
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, at = utf8(part.column("text"))
                 member = posteriors(model.value, data, at)
-                first = ~SPACE[data]
-                first[1:] &= SPACE[data[:-1]]
-                starts = at[:-1][np.diff(at) > 0]
-                first[starts] = ~SPACE[data[starts]]
-                total = np.concatenate(([0], np.cumsum(first)))
+                _, tokens = encode_texts(vocabulary.value, data, at)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("salt"), pa.array(total[at[1:]] - total[at[:-1]]),
+                    [part.column("doc_id"), part.column("salt"), pa.array(tokens),
                      list_array(member.ravel(), np.full(len(member), len(names)), pa.float64())],
                     ["doc_id", "salt", "n_tokens", "posterior"])
 
@@ -189,13 +187,13 @@ def domain_rates(docs: DataFrame, targets: dict[str, float], domain: str = "lang
                                   "rate double, copies long")
 
 
-def mix(docs: DataFrame, targets: dict[str, float], domain: str = "lang",
-        least: float = 0.0) -> DataFrame:
+def mix(docs: DataFrame, targets: dict[str, float], vocabulary_path: str,
+        domain: str = "lang", least: float = 0.0) -> DataFrame:
     """``docs`` with each row as often as its copies say, columns unchanged.
 
     Rows that are equal in doc_id and text have equal copies.
     """
-    rates = (domain_rates(docs, targets, domain, least).where("copies <> 1")
+    rates = (domain_rates(docs, targets, vocabulary_path, domain, least).where("copies <> 1")
              .select(F.col("salt").alias("_salt"), F.col("copies").alias("_copies"))
              .dropDuplicates(["_salt"]))
     times = F.coalesce("_copies", F.lit(1)).cast("int")

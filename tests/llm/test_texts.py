@@ -190,7 +190,7 @@ def test_secrets_keep_the_patterns_and_redact(spark):
     assert clean[61] == "é🙂 [SECRET] and [SECRET]" and clean[64] is None and clean[70] == ODD[6]
 
 
-def test_mixing_meets_targets(spark):
+def test_mixing_meets_targets(spark, vocabulary):
     rng = random.Random(8)
     texts = ["".join(rng.choices("abcd" if i % 4 else "wxyz", k=5)) + " "
              + " ".join("".join(rng.choices("abcd" if i % 4 else "wxyz", k=6)) for _ in range(40))
@@ -199,12 +199,14 @@ def test_mixing_meets_targets(spark):
         "*", "case when doc_id > 400 or doc_id % 3 = 0 then null "
              "when (doc_id - 1) % 4 = 0 then 'z' else 'a' end as lang")
     for least in (0.0, 1.0):
-        rows = mixing.domain_rates(docs, {"a": 0.5, "z": 0.5}, least=least).collect()
+        rows = mixing.domain_rates(docs, {"a": 0.5, "z": 0.5}, vocabulary, least=least).collect()
         tokens = np.array([r["n_tokens"] * r["rate"] * np.array(r["posterior"]) for r in rows]).sum(0)
         assert len(rows) == len(texts) + len(ODD) and min(r["rate"] for r in rows) >= least
         assert tokens[0] / tokens.sum() == pytest.approx(0.5, abs=0.01)
-    assert mixing.mix(docs, {"a": 0.5, "z": 0.5}, least=1.0).select("doc_id").distinct().count() == \
-        len(texts) + len(ODD)
+    assert mixing.mix(docs, {"a": 0.5, "z": 0.5}, vocabulary, least=1.0).select(
+        "doc_id").distinct().count() == len(texts) + len(ODD)
+    encoded = {r["doc_id"]: len(r["ids"]) for r in bpe.encode(docs, vocabulary).collect()}
+    assert {r["doc_id"]: r["n_tokens"] for r in rows} == encoded
 
 
 def test_empty_tables(spark, vocabulary):
@@ -212,5 +214,5 @@ def test_empty_tables(spark, vocabulary):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for made in (bpe.encode(docs, vocabulary), jaccard_join.similar_documents(docs),
                  quality.classify(docs, labels), secret_spans.scan(docs),
-                 mixing.domain_rates(docs, {"en": 1.0})):
+                 mixing.domain_rates(docs, {"en": 1.0}, vocabulary)):
         assert made.count() == 0
