@@ -105,7 +105,7 @@ def ordered_position(df: DataFrame, partition_by: list[str], value: str,
 
 
 def sorted_position(df: DataFrame, partition_by: list[str], order: list[str],
-                    name: str = "position") -> DataFrame:
+                    name: str = "position", kind: str = "int") -> DataFrame:
     """Number rows from 1 within ``partition_by`` by ``order``, NULLs first.
 
     The rows are range-partitioned over all keys, so neither a large group nor
@@ -113,7 +113,8 @@ def sorted_position(df: DataFrame, partition_by: list[str], order: list[str],
     it, and the rows of earlier tasks are added from counts per task and group.
     The sorted rows are written once, so all steps see the same order.  Rows
     equal in all keys get consecutive numbers in any order.  Columns of
-    ``partition_by`` must not hold NULLs.
+    ``partition_by`` must not hold NULLs.  ``kind`` is the position's type, for
+    groups of more rows than an int can number.
     """
     keys = [*partition_by, *order]
     rows = write_table(
@@ -129,4 +130,4 @@ def sorted_position(df: DataFrame, partition_by: list[str], order: list[str],
               .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))))
     place = F.col("__at") - F.col("__first") + F.col("__before") + 1
     return (rows.join(starts, [*partition_by, "__task"])
-            .select(*df.columns, place.cast("int").alias(name)))
+            .select(*df.columns, place.cast(kind).alias(name)))
