@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptally.llm import (bpe, jaccard_join, mixing, neighbours, page_text, quality,
-                           secret_spans, warc)
+                           resampling, secret_spans, warc)
 from snaptally.session import ship_package
 
 
@@ -66,3 +66,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page, without what surrounds it."""
     return page_text.main_text(read_table(spark, base, "pages"))
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of all documents, drawn so that their words resemble the benchmark's."""
+    return resampling.draw(read_table(spark, base, "documents"),
+                           read_table(spark, base, "benchmark"))
