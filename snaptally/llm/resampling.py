@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from snaptally.functions.ordering import sorted_position
 from snaptally.llm.text_arrays import slices, utf8, words
+from snaptally.plans.output import new_version_path, write_table
 
 #: Words that are interned together.
 PART_WORDS = 1 << 18
@@ -164,8 +165,10 @@ def draw(documents: DataFrame, target: DataFrame, percent: int = 10, sizes: tupl
     digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") + 0.5) / 4294967296.0
     noise = F.floor(-1000 * F.log(-F.log(uniform)))
-    rows = (weigh(documents, gain, id_column, text_column, least, most)
-            .withColumn("score", F.col("weight") + noise)
+    # written before it is sorted, as the sort reads its input twice
+    weighed = write_table(weigh(documents, gain, id_column, text_column, least, most),
+                          new_version_path(documents.sparkSession, "document_weights"))
+    rows = (weighed.withColumn("score", F.col("weight") + noise)
             .select(F.when(F.col("n_words") >= least_words, 0).otherwise(1).alias("short"),
                     (-F.col("score")).alias("order"), "id", "n_features", "weight", "score"))
     placed = sorted_position(rows, ["short"], ["order", "id"], "rank", "long")
