@@ -27,6 +27,7 @@ from snaptally.functions import (
     null_safe_join,
     outside_count,
 )
+from snaptally.plans.output import write_table
 from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, LOCALITY_MAX_LEN, STATE_MAX_LEN
 
 
@@ -61,6 +62,13 @@ class BatchResult:
     def release(self) -> None:
         self.checked.unpersist()
 
+    def store(self, path: str) -> "BatchResult":
+        """Write the validated requests and go on from the written table, so that
+        batches applied one after another don't repeat each other's validation."""
+        self.checked = write_table(self.checked, path)
+        self._built.clear()
+        return self
+
     @property
     def outcomes(self) -> DataFrame:
         return _outcomes(self.checked)

@@ -9,15 +9,18 @@ overwritten; each run writes a new version folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptally.functions import leader, null_safe_join, winning_pct
 from snaptally.operators import corrections as C
+from snaptally.operators import history as H
 from snaptally.operators.latest import pick_latest
 from snaptally.operators.normalize import precinct_dimension, snapshot_facts
 from snaptally.operators.replay import replay_dimension_updates, replay_moves
-from snaptally.plans.output import new_version_path, write_table
+from snaptally.plans.output import new_version_path, write_parts, write_table
 from snaptally.sources import read_feed, read_requests
 from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS
 
@@ -230,3 +233,78 @@ def sequential_dimension_replay(spark, base):
     write_table(outcomes, new_version_path(spark, "precinct_updates_replay_outcomes"))
     write_table(log, new_version_path(spark, "precinct_updates_replay_log"))
     return write_table(table, new_version_path(spark, "dimension"))
+
+
+def apply_batches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Apply the vote moves and then all six table batches, each to what the last one left.
+
+    Only requests and the dimension, one row per precinct, are written from
+    batch to batch.  The facts are read once, when the requests that touch
+    them are known, and written once with all their states: current ones
+    apart from ended ones, so the final facts are a part of that table.
+    Returns the written tables: dimension, states, fact_log, dimension_log, rejected.
+    """
+    root = new_version_path(spark, "corrected")
+    feed = read_feed(spark, base)
+    requests = {batch: read_requests(spark, base, batch) for batch in BATCHES}
+    path = lambda *names: os.path.join(root, *names)
+    checked = lambda batch, result: result.store(path("checked", batch))
+
+    results = {"vote_moves": checked("vote_moves", C.move_votes(feed, requests["vote_moves"]))}
+    facts = snapshot_facts(results["vote_moves"].table)
+    dim = write_table(precinct_dimension(feed), path("dimensions", "start"))
+    # facts and dimension come from the same rows, so they name the same precincts
+    in_facts = dim.select("precinct").distinct()
+    for batch in H.BATCH_ORDER[:3]:
+        if batch == "precinct_inserts":
+            result = C.insert_dimension(dim, requests[batch])
+        elif batch == "precinct_deletes":
+            result = C.delete_dimension(dim, facts, requests[batch])
+        else:
+            result = C.update_dimension(dim, in_facts, requests[batch])
+        results[batch] = checked(batch, result)
+        dim = write_table(result.table, path("dimensions", batch))
+        if batch == "precinct_deletes":
+            gone = result.checked.where(F.col("reason").isNull()).select("precinct")
+            in_facts = in_facts.join(gone, "precinct", "left_anti")
+    keys = dim.select("precinct").distinct()
+    for batch, result in (
+            ("fact_inserts", C.insert_facts(facts, keys, requests["fact_inserts"])),
+            ("fact_deletes", C.delete_facts(facts, requests["fact_deletes"])),
+            ("fact_updates", C.update_facts(facts, keys, requests["fact_updates"]))):
+        results[batch] = checked(batch, result)
+
+    states = H.fact_states(facts, *[results[batch].checked for batch in (
+        "precinct_deletes", "fact_inserts", "fact_deletes", "fact_updates")])
+    states = write_parts(states.withColumn("ended", F.col("to_batch").isNotNull()), path("states"),
+                         ["ended"])
+    logs, rejected = None, None
+    for batch, result in results.items():
+        lost = result.rejected.select(F.lit(batch).alias("batch"), "request_id", "reason")
+        rejected = lost if rejected is None else rejected.unionByName(lost)
+        if batch.startswith("precinct"):
+            logs = result.log if logs is None else logs.unionByName(result.log)
+    return {"dimension": dim, "states": states,
+            "fact_log": write_table(H.fact_log(states), path("fact_log")),
+            "dimension_log": write_table(logs, path("dimension_log")),
+            "rejected": write_table(rejected, path("rejected"))}
+
+
+def apply_all_corrections(spark, base):
+    """The facts after all correction batches, each applied to what the last one left.
+
+    Also writes the final dimension, the logs and the rejected requests.
+    """
+    states = apply_batches(spark, base)["states"]
+    return states.where(~F.col("ended")).select(*FACT_COLUMNS)
+
+
+def fact_history(spark, base):
+    """Every state of every fact through all correction batches."""
+    return apply_batches(spark, base)["states"].select(*H.STATE_COLUMNS)
+
+
+def correction_impact(spark, base):
+    """Precincts whose latest counts or leader change once all batches are applied."""
+    return H.correction_impact(snapshot_facts(read_feed(spark, base)),
+                               apply_all_corrections(spark, base))

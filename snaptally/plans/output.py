@@ -36,9 +36,19 @@ def write_table(df: DataFrame, path: str, partition_by_day: bool = False,
     spark = df.sparkSession
     schema = df.schema
     if partition_by_day:
-        out = df.withColumn("day", F.to_date(F.col(day_of)))
-        out.write.mode("errorifexists").partitionBy("day").parquet(path)
-        read_schema = T.StructType(list(schema.fields) + [T.StructField("day", T.DateType())])
-        return spark.read.schema(read_schema).parquet(path).select(*schema.names)
+        parts = write_parts(df.withColumn("day", F.to_date(F.col(day_of))), path, ["day"])
+        return parts.select(*schema.names)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def write_parts(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Write ``df`` with a folder for each value of ``columns`` and return the written table.
+
+    Rows are brought together by folder first, so a folder gets a few files
+    instead of one from every task; Spark splits what is too much for one file.
+    """
+    df.hint("rebalance", *columns).write.mode("errorifexists").partitionBy(*columns).parquet(path)
+    kept = [f for f in df.schema.fields if f.name not in columns]
+    schema = T.StructType(kept + [df.schema[c] for c in columns])
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
