@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.operators import approx, forecast, latest, normalize, quality, rollups, series
+from snaptally.operators import approx, counting, forecast, latest, normalize, quality, rollups, series
 from snaptally.sources import read_feed, read_requests
 
 
@@ -240,6 +240,21 @@ def two_candidate_rows(spark, base):
     return quality.two_candidate_rows(_feed(spark, base))
 
 
+def locality_turnout_curve(spark, base):
+    """Votes reported so far per locality and snapshot, and their share of the final total."""
+    return counting.locality_turnout_curve(_feed(spark, base))
+
+
+def late_count_shift(spark, base):
+    """How votes counted after election night split, and whether they changed the leader."""
+    return counting.late_count_shift(_feed(spark, base))
+
+
+def safe_call_times(spark, base):
+    """When each locality's and the whole feed's winner could not change any more."""
+    return counting.safe_call_times(_feed(spark, base))
+
+
 def snapshot_at(spark, base, t=None):
     """All rows of one snapshot time."""
     feed = _feed(spark, base)
@@ -297,5 +312,5 @@ REPORTS = (
     check_monotone_across_pivot, pivot_violations, two_candidate_rows, snapshot_at,
     cleaning_audit, approx_latest_total_quantiles, approx_distinct_precincts_per_snapshot,
     approx_percent_rank, turnout_forecast_by_locality, projected_final_margin,
-    snapshot_anomaly_scores,
+    snapshot_anomaly_scores, locality_turnout_curve, late_count_shift, safe_call_times,
 )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from snaptally.operators import latest, normalize, quality, rollups, series
+from snaptally.operators import (counting, latest, normalize, quality, repair, rollups,
+                                 series)
 from snaptally.plans import analytics as A
 from snaptally.plans import loading as LD
 from snaptally.streaming import jobs as ST
@@ -61,6 +62,10 @@ CASES = [
     ("snapshot_totals_carried", A.snapshot_totals_carried, series.SNAPSHOT_TOTALS_CARRIED_SQL),
     ("snapshot_coverage", A.snapshot_coverage, series.SNAPSHOT_COVERAGE_SQL),
     ("stale_precincts", A.stale_precincts, series.STALE_PRECINCTS_SQL),
+    ("locality_turnout_curve", A.locality_turnout_curve, counting.LOCALITY_TURNOUT_CURVE_SQL),
+    ("late_count_shift", A.late_count_shift, counting.LATE_COUNT_SHIFT_SQL),
+    ("safe_call_times", A.safe_call_times, counting.SAFE_CALL_TIMES_SQL),
+    ("repair_feed", LD.repair_feed, repair.REPAIR_FEED_SQL),
     ("dependency_violations", A.dependency_violations, quality.DEPENDENCY_VIOLATIONS_SQL),
     ("primary_key_violations", A.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     ("foreign_key_violations", A.foreign_key_violations, quality.FOREIGN_KEY_VIOLATIONS_SQL),
