@@ -51,6 +51,18 @@ def won_by(feed: DataFrame, candidate: str) -> DataFrame:
         .select("precinct", "diff", "winner_votes")
 
 
+def won_count_of(feed: DataFrame, candidate: str) -> DataFrame:
+    """How many precincts one candidate leads at their latest row."""
+    label = latest.candidate_column(candidate)[0]
+    return latest.precincts_won_count(feed).where(F.col("candidate") == label).select("n_won")
+
+
+def full_lead_of(feed: DataFrame, candidate: str) -> DataFrame:
+    """Precincts that one candidate leads in every one of their rows."""
+    label = latest.candidate_column(candidate)[0]
+    return latest.precincts_full_lead(feed).where(F.col("candidate") == label).select("precinct")
+
+
 def leaderboard_at(feed: DataFrame, t: _dt.datetime, category: str) -> DataFrame:
     """Precincts reported at exactly ``t``, ascending by the category's votes."""
     rows = feed.where(F.col("ts") == ntz(t))

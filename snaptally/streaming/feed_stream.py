@@ -17,15 +17,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from snaptally.functions import first_failing, outside_count
 from snaptally.operators.normalize import has_geo
-from snaptally.operators.series import lead_changes_of_reports, regressions_of_totals
+from snaptally.operators.series import regressions_of_totals
 from snaptally.spec import FEED_COLUMNS, FEED_SCHEMA
+from snaptally.streaming.lead_state import CHANGES, NO_COUNT, LeadHistory
 
 
 @dataclass(frozen=True)
@@ -186,82 +187,110 @@ def read_regression_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame
 # NULL loses every comparison.  Remaining columns only break exact ties.
 _LATEST_ORDER = ("ts", "filestamp", "totalvotes", "biden", "trump", "id",
                  "state", "locality", "geo")
+#: Parts of the latest-state table; a trigger rewrites those its precincts fall into.
+LATEST_BUCKETS = 64
+_BUCKETED = T.StructType([*FEED_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+_CURRENT_SCHEMA = "bucket int, version long"
 
 
-def latest_state(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Keep each precinct's latest row; each trigger upserts changed precincts.
+def _best_rows(rows: DataFrame) -> DataFrame:
+    """Each precinct's latest row."""
+    best = Window.partitionBy("precinct").orderBy(*[F.col(c).desc_nulls_last()
+                                                    for c in _LATEST_ORDER])
+    return rows.withColumn("n", F.row_number().over(best)).where("n = 1").drop("n")
+
+
+def _current_buckets(spark: SparkSession, paths: StreamPaths, before: int | None = None
+                     ) -> dict[int, int]:
+    """The trigger that wrote each bucket's current rows, as of the last trigger (before one)."""
+    schema = T.StructType.fromDDL(_CURRENT_SCHEMA)
+    lists = _read_batches(spark, paths.table("current"), schema)
+    if before is not None:
+        lists = lists.where(F.col("batch_id") < before)
+    return {r["bucket"]: r["version"] for r in _latest_version(lists).collect()}
 
-    The streaming aggregate keeps, per precinct, the greatest row by
-    :data:`_LATEST_ORDER` in its state store; every trigger appends the
-    precincts whose row changed.  Since a precinct's row only ever moves up
-    that order, the table's current row for a precinct is its greatest
-    appended row (merge on read).
+
+def _read_buckets(spark: SparkSession, paths: StreamPaths, versions: dict[int, int]) -> DataFrame:
+    folders = [os.path.join(paths.table("rows"), f"batch_id={version}", f"bucket={bucket}")
+               for bucket, version in versions.items()]
+    if not folders:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(*folders)
+
+
+def latest_state(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Keep a table of each precinct's latest row, current after every trigger.
+
+    The table is its own state.  It lies in hash buckets of precincts; a
+    trigger merges its rows into the buckets they fall into, writes these
+    anew under its own number and lists the current version of all buckets.
+    A trigger that is repeated after a stop starts from the list before it,
+    so it changes nothing.  Superseded versions stay until the folder's owner
+    removes them.
     """
-    rows = stream.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull())
-    best = rows.groupBy("precinct").agg(F.max(F.struct(*_LATEST_ORDER)).alias("row"))
-    writer = (best.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_batch_writer(paths, {"upserts": lambda b, i: b})))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("precinct"), F.lit(LATEST_BUCKETS)).cast("int")
+        part = lambda name: os.path.join(paths.table(name), f"batch_id={batch_id}")
+        # one row per precinct of this trigger, read twice below
+        _best_rows(batch.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull())) \
+            .withColumn("bucket", bucket).write.mode("overwrite").parquet(part("news"))
+        news = spark.read.schema(_BUCKETED).parquet(part("news"))
+        touched = [r["bucket"] for r in news.select("bucket").distinct().collect()]
+        current = _current_buckets(spark, paths, before=batch_id)
+        held = _read_buckets(spark, paths, {b: v for b, v in current.items() if b in touched})
+        merged = _best_rows(held.unionByName(news.drop("bucket"))).withColumn("bucket", bucket)
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(part("rows"))
+        current |= dict.fromkeys(touched, batch_id)
+        spark.createDataFrame(list(current.items()), _CURRENT_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").parquet(part("current"))
+
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
 
 
 def read_latest_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    row_type = T.StructType([FEED_SCHEMA[c] for c in _LATEST_ORDER])
-    schema = T.StructType([T.StructField("precinct", T.StringType()),
-                           T.StructField("row", row_type)])
-    ups = _read_batches(spark, paths.table("upserts"), schema)
-    best = ups.groupBy("precinct").agg(F.max("row").alias("row"))
-    return best.select(*[F.col("precinct") if c == "precinct" else F.col(f"row.{c}").alias(c)
-                         for c in FEED_COLUMNS])
+    """Each precinct's latest row as of the last trigger."""
+    return _read_buckets(spark, paths, _current_buckets(spark, paths))
 
 
 # ------------------------------------------------------------- lead changes
-_REPORT_SCHEMA = T.StructType([
-    T.StructField("precinct", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("biden", T.LongType()), T.StructField("trump", T.LongType()),
-])
-_CHANGE_SCHEMA = T.StructType([
-    T.StructField("precinct", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("prev_leader", T.StringType()), T.StructField("leader", T.StringType()),
-])
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def lead_changes(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Maintain per-(precinct, time) reports and each precinct's lead changes.
+    """Follow every precinct's lead from its own reports, kept as keyed state.
 
-    The streaming aggregate keeps the greatest biden and trump per
-    (precinct, ts) in its state store.  Each trigger appends the updated
-    reports, then recomputes the lead changes of just the precincts it
-    touched from all their reports (late rows are placed by time) and writes
-    them, with the list of touched precincts, under the batch id.
+    A trigger reads only its new rows and the states of the precincts they
+    name, and writes the lead changes that appeared, changed or vanished.
     """
     spark = stream.sparkSession
-    reports = (stream.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull())
-               .groupBy("precinct", "ts")
-               .agg(F.max("biden").alias("biden"), F.max("trump").alias("trump")))
-
-    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        touched = batch.select("precinct").distinct()
-        everything = _read_batches(spark, paths.table("reports"), _REPORT_SCHEMA)
-        current = (everything.join(touched, "precinct", "left_semi")
-                   .groupBy("precinct", "ts")
-                   .agg(F.max("biden").alias("biden"), F.max("trump").alias("trump")))
-        return lead_changes_of_reports(current)
-
-    writer = (reports.writeStream.outputMode("update")
+    count = lambda c: F.coalesce(F.col(c), F.lit(NO_COUNT)).alias(c)
+    reports = stream.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull()).select(
+        "precinct", F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, ts)").alias("moment"),
+        count("biden"), count("trump"))
+    told = reports.groupBy("precinct").transformWithStateInPandas(
+        LeadHistory(), outputStructType=CHANGES, outputMode="Update", timeMode="None")
+    writer = (told.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_batch_writer(paths, {
-                  "reports": lambda b, i: b,
-                  "touched": lambda b, i: b.select("precinct").distinct(),
-                  "changes": changes,
-              }, first_is_source=True)))
-    return _run(writer, available_now)
+              .foreachBatch(_batch_writer(paths, {"changes": lambda b, i: b})))
+    # keyed state needs this store; a query keeps the one it was started with
+    key = "spark.sql.streaming.stateStore.providerClass"
+    given = spark.conf.get(key)
+    spark.conf.set(key, _ROCKS_DB)
+    try:
+        return _run(writer, available_now)
+    finally:
+        spark.conf.set(key, given)
 
 
 def read_lead_changes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Each precinct's lead changes as of the last batch that touched it."""
-    touched = _read_batches(spark, paths.table("touched"),
-                            T.StructType([T.StructField("precinct", T.StringType())]))
-    last = touched.groupBy("precinct").agg(F.max("batch_id").alias("batch_id"))
-    ch = _read_batches(spark, paths.table("changes"), _CHANGE_SCHEMA)
-    return ch.join(last, ["precinct", "batch_id"], "left_semi").drop("batch_id")
+    """The lead changes as of the last trigger: the last word on each report counts."""
+    told = _read_batches(spark, paths.table("changes"), T.StructType.fromDDL(CHANGES))
+    last = F.struct("prev_leader", "leader")
+    final = told.groupBy("precinct", "moment").agg(F.max_by(last, "batch_id").alias("last"))
+    return final.where(F.col("last.leader").isNotNull()).select(
+        "precinct", F.expr(f"timestampadd(MICROSECOND, moment, {_EPOCH})").alias("ts"), "last.*")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from snaptally.__main__ import available_jobs, main
-from snaptally.operators.lookups import winner_of
+from snaptally.operators.lookups import full_lead_of, winner_of, won_by
 from snaptally.sources import read_feed
 from tests.conftest import data_dir
 
@@ -37,6 +37,10 @@ def test_lookups_take_their_values(spark, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
     assert main(["winner_of", base, "--precinct", name, "--out", out]) == 0
     assert spark.read.parquet(out).collect() == winner_of(feed, name).collect()
+    assert main(["won_count_of", base, "--candidate", "biden", "--out", out + "-won"]) == 0
+    won = spark.read.parquet(out + "-won").first()["n_won"]
+    assert won == feed.transform(won_by, "Biden").count() > 0
+    assert full_lead_of(feed, "Trump").subtract(won_by(feed, "Trump").select("precinct")).count() == 0
     assert main(["votes_on", base, "--day", "2020-11-04"]) == 0
     assert main(["earliest_over_threshold", base, "--threshold", "1137"]) == 0
     for wrong in (["winner_of", base], ["class_results", base, "--precinct", name]):

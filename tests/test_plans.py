@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaptally.plans import analytics as A
 from tests.conftest import data_dir
@@ -72,3 +73,21 @@ def test_locality_rank_counts_values_not_rows(spark):
     """A hot locality is ranked through a per-value histogram (partial count)."""
     plan = plan_of(A.rank_in_locality(spark, data_dir("sf0.001")))
     assert "partial_count(" in plan
+
+
+def test_bucketed_history_needs_no_shuffle_by_precinct(spark):
+    """Reports by precinct read the bucketed table where it lies, with the same results."""
+    from snaptally.operators import latest, series
+    from snaptally.plans.loading import precinct_history
+    from snaptally.sources import read_feed
+
+    feed, history = read_feed(spark, data_dir("sf0.01")), precinct_history(spark, data_dir("sf0.01"), 8)
+    per_precinct = lambda df: df.groupBy("precinct").agg(F.max("ts"), F.count("*"))
+    for report in (latest.precincts_full_lead, per_precinct):
+        assert "Exchange hashpartitioning(precinct" in plan_of(report(feed))
+        assert "Exchange" not in plan_of(report(history))
+    assert "Exchange" not in plan_of(series.lead_changes_of_reports(
+        history.select("precinct", "ts", "biden", "trump")))
+    for report in (latest.precincts_full_lead, latest.precinct_winner, series.lead_changes):
+        assert report(history).exceptAll(report(feed)).count() == 0
+        assert report(history).count() == report(feed).count()

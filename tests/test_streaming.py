@@ -104,3 +104,58 @@ def test_jobs_read_a_feed_of_part_files_and_resume(spark, tmp_path):
     feed.subtract(early).write.mode("append").parquet(f"{base}/tally_feed.parquet")
     again = jobs.stream_snapshot_totals(spark, base)
     assert rows(again) == rows(series.snapshot_totals(read_feed(spark, base)).select(*again.columns))
+
+
+def _last_commit_undone(paths):
+    """Make the next start repeat the last trigger, as after a stop before its commit."""
+    commits = os.path.join(paths.checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return int(last)
+
+
+@pytest.mark.parametrize("start,read", [(FS.latest_state, FS.read_latest_state),
+                                        (FS.lead_changes, FS.read_lead_changes)])
+def test_a_repeated_trigger_changes_nothing(spark, arrivals, start, read):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for f in arrivals[:3]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    paths = FS.StreamPaths(tempfile.mkdtemp(prefix="stream-"))
+    source = lambda: stream_feed(spark, landing, "*.parquet", max_files_per_trigger=1)
+    start(source(), paths)
+    before = sorted(map(str, read(spark, paths).collect()))
+    assert _last_commit_undone(paths) == 2
+    start(source(), paths)
+    assert sorted(map(str, read(spark, paths).collect())) == before
+
+
+def test_a_trigger_rewrites_only_its_buckets(spark, tmp_path):
+    landing, paths = str(tmp_path / "in"), FS.StreamPaths(str(tmp_path / "state"))
+    feed = read_feed(spark, data_dir("sf0.001")).where("precinct is not null and ts is not null")
+    one = feed.select("precinct").first()[0]
+    feed.coalesce(1).write.parquet(landing)
+    FS.latest_state(stream_feed(spark, landing), paths)
+    before = FS.read_latest_state(spark, paths)
+    assert before.count() == feed.select("precinct").distinct().count()
+    late = feed.where(F.col("precinct") == one).limit(1).withColumn(
+        "ts", F.expr("timestamp_ntz'2020-11-12 00:00:00'"))
+    late.coalesce(1).write.mode("append").parquet(landing)
+    FS.latest_state(stream_feed(spark, landing), paths)
+    assert len(os.listdir(tmp_path / "state" / "rows" / "batch_id=1")) <= 3  # a bucket, _SUCCESS and its sum
+    now = FS.read_latest_state(spark, paths)
+    assert [r["precinct"] for r in now.exceptAll(before).collect()] == [one]
+    assert now.count() == before.count()
+
+
+def test_a_replaced_file_is_an_error(spark, tmp_path):
+    from snaptally.streaming import jobs
+
+    base = str(tmp_path)
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "tally_feed.parquet"))
+    pq.write_table(table.slice(0, 100), f"{base}/tally_feed.parquet")
+    assert jobs.stream_clean_feed(spark, base).count() <= 100
+    pq.write_table(table, f"{base}/tally_feed.parquet")
+    with pytest.raises(RuntimeError, match="has changed"):
+        jobs.stream_clean_feed(spark, base)
