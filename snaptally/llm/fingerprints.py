@@ -143,12 +143,11 @@ def close_pairs(bits: np.ndarray, side: np.ndarray, block: int,
             yield a[new], b[new]
 
 
-def close_fingerprints(prints: DataFrame, column: str = "fingerprint",
-                       radius: int = RADIUS) -> DataFrame:
-    """All pairs (a, b) of distinct fingerprints, a < b, that differ in at most ``radius`` bits.
+def _groups(prints: DataFrame, column: str, radius: int) -> DataFrame:
+    """Distinct fingerprints, brought together where they have a block in common.
 
-    Texts with equal fingerprints count once, so a group of copies of any size
-    is one row here; join the pairs back to the texts to list members.
+    A common value of a block is cut into parts, and every two parts meet in a
+    group of their own: (block, value, p, q).
     """
     word = [_word(F.col("a"), k) for k in range(BITS // 64)]
     # the last block can't be the first of two
@@ -156,24 +155,53 @@ def close_fingerprints(prints: DataFrame, column: str = "fingerprint",
                      for w, lo, n in _blocks(radius)[:-1]])
     table = (prints.select(F.col(column).alias("a")).where("a is not null").distinct()
              .select("a", F.posexplode(keys).alias("block", "value")))
-    # a common value is cut into parts, and every two parts meet in a group of their own
     sizes = (table.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1")
              .withColumn("parts", F.ceil(F.col("n") / PART).cast("int")).drop("n"))
     own = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")
-    table = (table.join(sizes, ["block", "value"]).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("block", "value", F.least("own", "other").alias("p"),
-                     F.greatest("own", "other").alias("q"), "own", F.unhex("a").alias("a")))
+    return (table.join(sizes, ["block", "value"]).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("block", "value", F.least("own", "other").alias("p"),
+                    F.greatest("own", "other").alias("q"), "own", F.unhex("a").alias("a")))
 
+
+def _pairs_of_group(group: pd.DataFrame, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of a group that no other group finds."""
+    bits = np.frombuffer(b"".join(group["a"]), ">u8").astype(np.uint64).reshape(-1, BITS // 64)
+    side = group["own"].to_numpy()
+    if group["p"].iloc[0] == group["q"].iloc[0] or side.min() != side.max():
+        yield from close_pairs(bits, side, int(group["block"].iloc[0]), radius)
+
+
+def close_fingerprints(prints: DataFrame, column: str = "fingerprint",
+                       radius: int = RADIUS) -> DataFrame:
+    """All pairs (a, b) of distinct fingerprints, a < b, that differ in at most ``radius`` bits.
+
+    Texts with equal fingerprints count once, so a group of copies of any size
+    is one row here; join the pairs back to the texts to list members.
+    """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.frombuffer(b"".join(group["a"]), ">u8").astype(np.uint64).reshape(-1, BITS // 64)
-        side = group["own"].to_numpy()
-        if group["p"].iloc[0] != group["q"].iloc[0] and side.min() == side.max():
-            return pd.DataFrame({"a": [], "b": []}, dtype=object)
-        pairs = list(close_pairs(bits, side, int(group["block"].iloc[0]), radius))
-        a, b = (np.concatenate([p[i] for p in pairs]) for i in range(2))
+        found = [np.zeros((2, 0), np.int64), *map(np.stack, _pairs_of_group(group, radius))]
+        a, b = np.concatenate(found, 1)
         return pd.DataFrame({"a": group["a"].to_numpy()[a], "b": group["a"].to_numpy()[b]})
 
     hexed = lambda c: F.lower(F.hex(c))
-    return (table.groupBy("block", "value", "p", "q").applyInPandas(compare, "a binary, b binary")
+    return (_groups(prints, column, radius).groupBy("block", "value", "p", "q")
+            .applyInPandas(compare, "a binary, b binary")
             .select(hexed(F.least("a", "b")).alias("a"), hexed(F.greatest("a", "b")).alias("b")))
+
+
+def count_close(prints: DataFrame, column: str = "fingerprint", radius: int = RADIUS) -> DataFrame:
+    """(fingerprint, n_close): to how many other distinct fingerprints each one is close.
+
+    Fingerprints without a close one are left out.  Pairs are counted where
+    they are found, so a large group of similar texts gives a few rows for each.
+    """
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        n = np.zeros(len(group), np.int64)
+        for a, b in _pairs_of_group(group, radius):
+            n += np.bincount(a, minlength=len(n)) + np.bincount(b, minlength=len(n))
+        return pd.DataFrame({"a": group["a"].to_numpy()[n > 0], "n": n[n > 0]})
+
+    return (_groups(prints, column, radius).groupBy("block", "value", "p", "q")
+            .applyInPandas(count, "a binary, n long").groupBy("a").agg(F.sum("n").alias("n_close"))
+            .select(F.lower(F.hex("a")).alias(column), "n_close"))

@@ -34,6 +34,8 @@ BORDER = 1.15
 REACH = 1.13
 #: It reads on until its lists hold this many times the vectors asked for.
 SPARE = 4
+#: Lists that a query reads first.
+FIRST_LISTS = 8
 #: Vectors, and queries, that one group of a task compares.
 PART = 4096
 DEGREE = 16
@@ -174,11 +176,13 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "ve
                         last = np.partition(far, COPIES - 1, axis=1)[:, COPIES - 1:COPIES]
                         far[far > last] = np.inf
                     row, at = np.nonzero(np.isfinite(far))
+                    place_ = far.argsort(1).argsort(1)[row, at]
                     yield pd.DataFrame({"list": at, "id": some["id"].to_numpy()[row],
-                                        "v": some["v"].to_numpy()[row], "home": at == home[row]})
+                                        "v": some["v"].to_numpy()[row], "home": at == home[row],
+                                        "place": place_})
         return run
 
-    kind = "list long, id long, v array<double>, home boolean"
+    kind = "list long, id long, v array<double>, home boolean, place long"
     # bring queries to the common length too: only their direction matters to the search
     scale = F.lit(float(np.sqrt(sizes["square"]))) / F.sqrt(
         F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
@@ -189,38 +193,55 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "ve
     for row in stored.where("home").groupBy("list").count().collect():
         held[row["list"]] = row["count"]
     asked = (usable.where(is_query).select("id", F.transform("v", lambda x: x * scale).alias("v"))
-             .mapInPandas(place(True, held), kind).select("list", "id"))
+             .mapInPandas(place(True, held), kind).select("list", "id", "place"))
     asked = write_table(asked, new_version_path(spark, "list_queries"))
 
     def parts(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
 
-    # one row per list
-    deal = F.broadcast(parts(stored, "n_stored").join(parts(asked, "n_asked"), "list"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    left = stored.join(deal, "list").select("list", own("n_stored").alias("s"),
-                                            every("n_asked").alias("q"), "id", "v")
-    right = (asked.join(usable, "id").join(deal, "list")
-             .select("list", every("n_stored").alias("s"), own("n_asked").alias("q"), "id", "v"))
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def compare(stored_part: pd.DataFrame, asked_part: pd.DataFrame) -> pd.DataFrame:
         if not len(stored_part) or not len(asked_part):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_of(asked_part["id"].to_numpy(), np.stack(asked_part["v"]),
-                       stored_part["id"].to_numpy(), np.stack(stored_part["v"]), k)
-
-    found = (left.groupBy("list", "s", "q").cogroup(right.groupBy("list", "s", "q"))
-             .applyInPandas(compare, "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+                       stored_part["id"].to_numpy(), np.stack(stored_part["v"]), k,
+                       asked_part["floor"].to_numpy())
+
+    def search(some: DataFrame) -> DataFrame:
+        """The best of the lists that ``some`` (list, id, floor) asks, from ``floor`` up."""
+        # one row per list
+        deal = F.broadcast(parts(stored, "n_stored").join(parts(some, "n_asked"), "list"))
+        left = stored.join(deal, "list").select("list", own("n_stored").alias("s"),
+                                                every("n_asked").alias("q"), "id", "v")
+        right = (some.join(usable, "id").join(deal, "list")
+                 .select("list", every("n_stored").alias("s"), own("n_asked").alias("q"), "id", "v",
+                         "floor"))
+        return (left.groupBy("list", "s", "q").cogroup(right.groupBy("list", "s", "q"))
+                .applyInPandas(compare, "query_id long, vec_id long, score double"))
+
+    def best(found: DataFrame) -> DataFrame:
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k))
+
+    # The nearest lists hold most results.  The worst score kept there is the least that the
+    # other lists need to return, so a query's rows hardly grow with the number of its lists.
+    first = write_table(best(search(asked.where(F.col("place") < FIRST_LISTS)
+                                    .withColumn("floor", F.lit(float("-inf"))))),
+                        new_version_path(spark, "nearest_so_far"))
+    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"),
+                                                    F.col("score").alias("floor"))
+    rest = (asked.where(F.col("place") >= FIRST_LISTS).join(floors, "id", "left")
+            .withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))))
+    found = best(first.drop("rank").unionByName(search(rest)))
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def best_of(query_id: np.ndarray, queries: np.ndarray, vec_id: np.ndarray, vectors: np.ndarray,
-            k: int) -> pd.DataFrame:
-    """Each query's ``k`` best of some vectors, itself left out."""
+            k: int, floor: np.ndarray) -> pd.DataFrame:
+    """Each query's ``k`` best of some vectors that score its ``floor`` at least, itself left out."""
     rough = queries @ vectors.T
     rough[query_id[:, None] == vec_id] = -np.inf
     if len(vec_id) > k:
@@ -229,8 +250,10 @@ def best_of(query_id: np.ndarray, queries: np.ndarray, vec_id: np.ndarray, vecto
         least = np.full(len(queries), -np.inf)
     # products of a matrix round differently by place: sum the best ones again, one by one
     margin = 1e-9 * np.abs(queries).sum(1) * np.abs(vectors).max()
+    least = np.maximum(least, floor)
     row, col = np.nonzero(np.isfinite(rough) & (rough >= (least - margin)[:, None]))
     score = (queries[row] * vectors[col]).sum(1)
+    row, col, score = (x[score >= floor[row]] for x in (row, col, score))
     order = np.lexsort((vec_id[col], -score, row))
     row, col, score = row[order], col[order], score[order]
     rank = np.arange(len(row)) - np.searchsorted(row, row)

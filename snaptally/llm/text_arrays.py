@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 U64 = np.uint64
 #: Text handled at once; a longer document is a slice of its own.
@@ -21,6 +22,11 @@ _rng = np.random.default_rng(20201103)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)
 _FOLDED = _BYTE.copy()
 _FOLDED[65:91] = _BYTE[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] = np.arange(97, 123)
+#: Longer ranges are hashed one by one: of sums modulo 2**64, those of long texts
+#: that repeat two parts in certain patterns would agree.
+LONG_RANGE = 128
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, U64), "down": np.ones(1, U64)}
@@ -80,7 +86,11 @@ def hash_ranges(data: np.ndarray, begin: np.ndarray, end: np.ndarray,
     up, down = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((_FOLDED if fold_case else _BYTE)[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[begin]) * down[begin])
+    hashes = mix((sums[end] - sums[begin]) * down[begin])
+    for i in np.flatnonzero(end - begin > LONG_RANGE).tolist():
+        some = data[begin[i]:end[i]]
+        hashes[i] = xxhash.xxh64_intdigest((_LOWER[some] if fold_case else some).tobytes())
+    return hashes
 
 
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ import pytest
 
 from snaptally.llm import bpe, fingerprints, jaccard_join, mixing, quality, secret_spans
 from snaptally.llm import token_counts
+from snaptally.llm.text_arrays import hash_ranges
 
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Made-up texts: null, empty, blank, long, repeated, and awkward white space.
@@ -216,3 +217,14 @@ def test_empty_tables(spark, vocabulary):
                  quality.classify(docs, labels), secret_spans.scan(docs),
                  mixing.domain_rates(docs, {"en": 1.0}, vocabulary)):
         assert made.count() == 0
+
+
+def test_patterned_words_have_hashes_of_their_own():
+    """Two made-up words of a and b that polynomial sums modulo 2**64 cannot tell apart."""
+    word = b"a"
+    for _ in range(11):
+        word += word.translate(bytes.maketrans(b"ab", b"ba"))
+    data = np.frombuffer(word + word.translate(bytes.maketrans(b"ab", b"BA")), np.uint8)
+    half = len(word)
+    one, other = hash_ranges(data, np.array([0, half]), np.array([half, 2 * half]), fold_case=True)
+    assert one != other
