@@ -177,23 +177,21 @@ def correction_rejections(spark, base):
 def change_log_reconciliation(spark, base):
     """Per fact/dimension batch: does base +/- log reproduce the new table?"""
     feed, facts, dim = _base_tables(spark, base)
-    # Every batch is reconciled against the same base tables: keep them.
-    facts, dim = facts.persist(), dim.persist()
-    try:
-        out = None
-        for batch in BATCHES[1:]:
-            res = run_batch(spark, base, batch, (feed, facts, dim))
-            is_fact = batch.startswith("fact")
-            cols = list(FACT_COLUMNS if is_fact else DIM_COLUMNS)
-            new_values = None
-            if batch.endswith("updates"):
-                new_values = C.requested_values(res, read_requests(spark, base, batch), cols)
-            r = C.reconcile(batch, facts if is_fact else dim, res, cols, new_values)
-            out = r if out is None else out.unionByName(r)
-        return write_table(out, new_version_path(spark, "change_log_reconciliation"))
-    finally:
-        facts.unpersist()
-        dim.unpersist()
+    # Every batch is reconciled against the same base tables: build them once.
+    root = new_version_path(spark, "reconciled")
+    facts = write_table(facts, os.path.join(root, "facts"))
+    dim = write_table(dim, os.path.join(root, "dimension"))
+    out = None
+    for batch in BATCHES[1:]:
+        res = run_batch(spark, base, batch, (feed, facts, dim))
+        is_fact = batch.startswith("fact")
+        cols = list(FACT_COLUMNS if is_fact else DIM_COLUMNS)
+        new_values = None
+        if batch.endswith("updates"):
+            new_values = C.requested_values(res, read_requests(spark, base, batch), cols)
+        r = C.reconcile(batch, facts if is_fact else dim, res, cols, new_values)
+        out = r if out is None else out.unionByName(r)
+    return write_table(out, os.path.join(root, "report"))
 
 
 def winners_after_moves(spark, base):

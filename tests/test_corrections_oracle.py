@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from snaptally.operators import corrections as C
+from snaptally.operators.normalize import snapshot_facts
 from snaptally.plans import corrections as P
+from snaptally.sources import read_feed, read_requests
+from snaptally.spec import FACT_COLUMNS
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
@@ -46,3 +49,15 @@ def test_change_logs_reconcile(spark, folder_name):
     rows = P.change_log_reconciliation(spark, data_dir(folder_name)).collect()
     assert len(rows) == 6
     assert all(r["passed"] and r["mismatched"] == 0 for r in rows), rows
+
+
+def test_a_missing_log_row_is_noticed(spark):
+    base = data_dir("odd")
+    facts = snapshot_facts(read_feed(spark, base))
+    result = C.delete_facts(facts, read_requests(spark, base, "fact_deletes"))
+    one = result.log.orderBy(*FACT_COLUMNS).limit(1)
+    short = C.BatchResult(result.checked, table=lambda _: result.table,
+                          log=lambda _: result.log.exceptAll(one))
+    for of, missing in ((result, 0), (short, 1)):
+        row = C.reconcile("fact_deletes", facts, of, list(FACT_COLUMNS)).first()
+        assert (row["passed"], row["mismatched"]) == (missing == 0, missing)
