@@ -233,18 +233,18 @@ def sequential_dimension_replay(spark, base):
     return write_table(table, new_version_path(spark, "dimension"))
 
 
-def apply_batches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def apply_batches(feed: DataFrame, requests: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Apply the vote moves and then all six table batches, each to what the last one left.
 
+    ``requests`` has a table for each of :data:`BATCHES`.
+
     Only requests and the dimension, one row per precinct, are written from
     batch to batch.  The facts are read once, when the requests that touch
     them are known, and written once with all their states: current ones
     apart from ended ones, so the final facts are a part of that table.
     Returns the written tables: dimension, states, fact_log, dimension_log, rejected.
     """
-    root = new_version_path(spark, "corrected")
-    feed = read_feed(spark, base)
-    requests = {batch: read_requests(spark, base, batch) for batch in BATCHES}
+    root = new_version_path(feed.sparkSession, "corrected")
     path = lambda *names: os.path.join(root, *names)
     checked = lambda batch, result: result.store(path("checked", batch))
 
@@ -288,18 +288,23 @@ def apply_batches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             "rejected": write_table(rejected, path("rejected"))}
 
 
+def _corrected(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return apply_batches(read_feed(spark, base),
+                         {batch: read_requests(spark, base, batch) for batch in BATCHES})
+
+
 def apply_all_corrections(spark, base):
     """The facts after all correction batches, each applied to what the last one left.
 
     Also writes the final dimension, the logs and the rejected requests.
     """
-    states = apply_batches(spark, base)["states"]
+    states = _corrected(spark, base)["states"]
     return states.where(~F.col("ended")).select(*FACT_COLUMNS)
 
 
 def fact_history(spark, base):
     """Every state of every fact through all correction batches."""
-    return apply_batches(spark, base)["states"].select(*H.STATE_COLUMNS)
+    return _corrected(spark, base)["states"].select(*H.STATE_COLUMNS)
 
 
 def correction_impact(spark, base):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snaptally.operators import history as H
 from snaptally.operators.normalize import snapshot_facts
 from snaptally.plans import corrections as P
-from snaptally.sources import read_feed
+from snaptally.sources import read_feed, read_requests
 from snaptally.spec import DIM_COLUMNS, FACT_COLUMNS, REQUEST_SCHEMAS
 from tests.conftest import data_dir
 from tests.test_replay import _load
@@ -141,6 +141,11 @@ class Replay:
         return self
 
 
+def corrected(spark, base):
+    return P.apply_batches(read_feed(spark, base),
+                           {batch: read_requests(spark, base, batch) for batch in P.BATCHES})
+
+
 def rows(df):
     return Counter(map(tuple, df.collect()))
 
@@ -148,7 +153,7 @@ def rows(df):
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_batches_match_a_plain_replay(spark, name):
     want = Replay(data_dir(name)).run()
-    got = P.apply_batches(spark, data_dir(name))
+    got = corrected(spark, data_dir(name))
     assert rows(H.final_facts(got["states"])) == Counter(map(tuple, want.facts))
     assert rows(got["dimension"]) == Counter(map(tuple, want.dim))
     assert rows(got["rejected"]) == want.rejected
@@ -185,7 +190,7 @@ def small(spark, tmp_path_factory):
 
 def test_each_batch_sees_what_the_last_one_left(spark, small):
     """A fact may name a renamed new precinct, but neither its old name nor a deleted one."""
-    got = P.apply_batches(spark, small)
+    got = corrected(spark, small)
     assert {(r["request_id"], r["reason"]) for r in got["rejected"].collect()} == {
         (5, "no_parent"), (7, "no_parent")}
     facts = {(r["id"], r["precinct"]) for r in H.final_facts(got["states"]).collect()}
