@@ -4,16 +4,20 @@ The join is exact.  Its steps:
 
 1. Each document becomes a set of shingle hashes.  Shingles that many
    documents share come last in the order of a set.
-2. Two linked documents share a shingle among the first fifth (plus one) of
-   each set, so only those go through a shuffle, as keys.
+2. Two linked documents share at least ``agreed(n)`` shingles among the first
+   ``n // 5 + agreed(n)`` of each set, so only those go through a shuffle, as
+   keys.  A document that shares fewer with all others together has no link.
+   Most documents that have a passage in common end here.
 3. Large groups of near copies are joined early: each set is verified against
    one central set that shares many of its keys.
-4. Where a key still meets sets of several groups, a tree over count vectors
+4. Of its shared keys a set leaves out the most widespread ones, as many as a
+   link can spare.  Where a key still meets sets of several groups, a tree over count vectors
    finds the pairs that can be similar.  Shingles are hashed to GROUPS groups;
    the overlap of two sets is at most the sum over groups of the smaller
    count, and for a tree node the largest counts below it bound all its sets.
    Finer counts, kept modulo 2, sort out most pairs just under the limit.
-   Keys with many sets are dealt out in blocks.
+   Keys with many sets are dealt out in blocks.  A pair that already met at
+   one of the last few keys of both sets is not returned again.
 5. Pairs that survive are verified on the whole sets; connected components of
    the verified links give the result.
 """
@@ -26,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptally.llm import sieve
@@ -39,6 +43,12 @@ GROUPS = 64
 #: Coarse counts from here on stand for any number.
 MOST = 2**16 - 1
 FANOUT = 16
+#: Linked sets share one in so many of their shingles as keys, and one more.
+AGREED_PART = 20
+#: Bits for odd counts, at least so many times the shingles of a set.
+FINER = 4
+#: Earlier keys of a set by which pairs that met before are told.
+RECENT = 4
 #: A shingle is common if this share of all documents has it.
 COMMON_SHARE = 0.005
 #: Sets of one key that one group of a task compares; more are dealt out in blocks.
@@ -52,6 +62,19 @@ def may_link(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return 9 * overlap >= 4 * sizes
 
 
+def agreed(n):
+    """Keys that a set of n shingles shares with a linked set that isn't smaller."""
+    return n // AGREED_PART + 1
+
+
+def needed(n):
+    """Keys that a set of n shingles shares with any set it is linked with.
+
+    The smaller one of two linked sets has at least four fifths of the larger.
+    """
+    return agreed((4 * n + 4) // 5)
+
+
 def _sets(part: pa.RecordBatch, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, common ones last (their top bit is set)."""
     value, count = shingles(*utf8(part.column("text")))
@@ -73,14 +96,15 @@ def _set_ids(value: np.ndarray, count: np.ndarray) -> np.ndarray:
 def count_vectors(value: np.ndarray, count: np.ndarray) -> list[bytes]:
     """Each set's counts by hash group: GROUPS counts, then finer ones modulo 2.
 
-    The counts are unsigned 16-bit integers.  Of the finer groups, at least as
-    many as shingles, only a bit each is kept, whether the count is odd.
+    The counts are unsigned 16-bit integers.  Of the finer groups, at least
+    FINER times as many as shingles, only a bit each is kept, whether the count
+    is odd.
     """
     doc = np.repeat(np.arange(len(count)), count)
     group = value.view(np.int64)
     coarse = np.bincount(doc * GROUPS + (group & (GROUPS - 1)), minlength=len(count) * GROUPS)
     coarse = np.minimum(coarse, MOST).astype(np.uint16).reshape(-1, GROUPS)
-    width = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(count, 1))).astype(np.int64))
+    width = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(FINER * count, 1))).astype(np.int64))
     at = np.concatenate(([0], np.cumsum(width)))
     odd = np.packbits((np.bincount(at[doc] + (group & (width[doc] - 1)), minlength=at[-1]) & 1)
                       .astype(np.uint8))
@@ -133,7 +157,7 @@ def _profiles(docs: DataFrame, common: Broadcast) -> DataFrame:
                 value, count = _sets(part, common.value)
                 groups = count_vectors(value, count)
                 rank = np.arange(len(value)) - np.repeat(np.cumsum(count) - count, count)
-                keys = np.where(count > 0, count // 5 + 1, 0)
+                keys = np.where(count > 0, count // 5 + agreed(count), 0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(count, pa.int64()),
                      pa.array(_set_ids(value, count)),
@@ -146,7 +170,13 @@ def _profiles(docs: DataFrame, common: Broadcast) -> DataFrame:
 
 
 def _shared_keys(profiles: DataFrame) -> DataFrame:
-    """(key, docs, node, n) for every set that shares a key with another set."""
+    """(key, docs, node, n, telling) for the keys that sets share with other sets.
+
+    Sets that share fewer keys than a link needs are left out.  ``docs`` is how
+    many documents have the key.  The search for pairs needs only the telling
+    keys: all but the most widespread ones of a set, one fewer than it needs.
+    Any two linked sets have the rarest key that they share among these.
+    """
     keys = profiles.select("node", F.explode("keys").alias("key"))
     shared = write_table(keys.groupBy("key").agg(F.min("node").alias("low"),
                                                  F.max("node").alias("high"),
@@ -159,14 +189,23 @@ def _shared_keys(profiles: DataFrame) -> DataFrame:
         for batch in batches:
             value = batch.column("keys").flatten().to_numpy()
             count = batch.column("keys").value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(count)), count)
             keep = sieve.passes(known.value, value)
-            row = np.repeat(np.arange(len(count)), count)[keep]
+            enough = (np.bincount(row[keep], minlength=len(count))
+                      >= needed(batch.column("n").to_numpy()))
+            keep &= enough[row]
+            row = row[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value[keep]), batch.column("node").take(pa.array(row)),
                  batch.column("n").take(pa.array(row))], ["key", "node", "n"])
 
     some = profiles.select("node", "n", "keys").mapInArrow(run, "key long, node long, n long")
-    return some.distinct().join(shared, "key").select("key", "docs", "node", "n")
+    own = Window.partitionBy("node")
+    least = F.expr(f"(4 * n + 4) div 5 div {AGREED_PART} + 1")
+    return (some.distinct().join(shared, "key")
+            .withColumn("place", F.row_number().over(own.orderBy(F.desc("docs"), F.desc("key"))))
+            .withColumn("keys", F.count("*").over(own)).where(F.col("keys") >= least)
+            .select("key", "docs", "node", "n", (F.col("place") >= least).alias("telling")))
 
 
 def _centers(members: DataFrame) -> DataFrame:
@@ -275,13 +314,17 @@ def similar_pairs(points: np.ndarray, sizes: np.ndarray,
     return pairs[:, 0], pairs[:, 1]
 
 
-def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, vectors: DataFrame) -> DataFrame:
     """Pairs of sets that share a key, belong to different groups of copies
     and can be similar by their count vectors.
 
     The shingles of a passage are often held by the very same sets.  Such keys
     give the same pairs, so one of them is searched; a digest of 128 bits tells
     which keys have the same sets.
+
+    ``recent`` holds the last few keys before this one that a set is searched
+    for.  Two sets that have one of these in common were compared there, so
+    near copies come back about once and not for every key they share.
     """
     spread = (members.groupBy("key")
               .agg(F.min("label").alias("low"), F.max("label").alias("high"),
@@ -290,13 +333,47 @@ def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
               .where("low <> high")
               .groupBy("sets", "digest", "digest2").agg(F.min("key").alias("key"))
               .select("key", "sets"))
+    before = Window.partitionBy("node").orderBy("key")
+    recent = F.array(*(F.lag("key", i).over(before) for i in range(1, RECENT + 1)))
+    rows = write_table(members.join(spread, "key").withColumn("recent", recent),
+                       new_version_path(members.sparkSession, "open_keys"))
+    few = _pairs_of_rare_keys(rows.where(F.col("sets") <= FANOUT), vectors)
+    return few.unionByName(_pairs_of_common_keys(rows.where(F.col("sets") > FANOUT), vectors)
+                           ).distinct()
+
+
+def _pairs_of_rare_keys(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs (a, b) at keys of at most FANOUT sets; vectors are looked up once a pair."""
+    x, y = (rows.select("key", F.col("node").alias(i), F.col("n").alias(i + "n"),
+                        F.col("label").alias(i + "label"), F.col("recent").alias(i + "recent"))
+            for i in "ab")
+    pairs = (x.join(y, "key").where("a < b and alabel <> blabel")
+             .where("9 * least(an, bn) >= 4 * (an + bn)")
+             .where(~F.coalesce(F.arrays_overlap("arecent", "brecent"), F.lit(False)))
+             .select("a", "b", "an", "bn").distinct())
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                (x, xodd), (y, yodd) = _unpacked(part["x"]), _unpacked(part["y"])
+                sizes = part["an"].to_numpy() + part["bn"].to_numpy()
+                keep = may_link(np.minimum(x, y).sum(1), sizes)
+                keep &= 9 * np.array([*map(least_difference, xodd, yodd)]) <= sizes
+                yield part.loc[keep, ["a", "b"]]
+
+    return (pairs.join(vectors.toDF("a", "x"), "a").join(vectors.toDF("b", "y"), "b")
+            .mapInPandas(run, "a long, b long"))
+
+
+def _pairs_of_common_keys(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs (a, b) at keys of many sets, found by a tree for each block of a key."""
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (members.join(spread, "key").join(groups, "node").withColumn("blocks", blocks)
-             .withColumn("own", own)
+    dealt = (rows.join(vectors, "node").withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", F.least("own", "other").alias("x"), F.greatest("own", "other")
-                     .alias("y"), "node", "n", "label", "groups"))
+                     .alias("y"), "node", "n", "label", "groups",
+                     F.transform("recent", lambda k: F.coalesce(k, F.lit(0))).alias("recent")))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -312,32 +389,30 @@ def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
             yield _pairs_of_runs(rest, np.array([0, len(rest)]))
 
     return (dealt.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
-            .select("key", "x", "y", "node", "n", "label", "groups")
-            .mapInPandas(run, "a long, b long").distinct())
+            .mapInPandas(run, "a long, b long"))
+
+
+def _unpacked(groups: pd.Series) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The coarse counts of each set, and the bits of its finer ones."""
+    points = np.stack([np.frombuffer(g, np.uint16, GROUPS) for g in groups])
+    return (np.where(points == MOST, 2**24, points.astype(np.int32)),
+            [np.frombuffer(g, np.uint8, offset=2 * GROUPS) for g in groups])
 
 
 def _pairs_of_runs(part: pd.DataFrame, cut: np.ndarray) -> pd.DataFrame:
     """Search each run of rows with one key, first by the coarsest counts."""
     node, sizes, label = (part[c].to_numpy() for c in ("node", "n", "label"))
-    points = np.stack([np.frombuffer(g, np.uint16, GROUPS) for g in part["groups"]])
-    points = np.where(points == MOST, 2**24, points.astype(np.int32))
-    odd = [np.frombuffer(g, np.uint8, offset=2 * GROUPS) for g in part["groups"]]
-    size = np.diff(cut)
+    points, odd = _unpacked(part["groups"])
+    recent = np.stack(part["recent"].to_list())
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for n in range(2, FANOUT + 1):  # runs that fit one leaf, all of one size at a time
-        start = cut[:-1][size == n]
-        for i in range(n - 1):
-            x = np.repeat(start + i, n - 1 - i)
-            y = (start[:, None] + np.arange(i + 1, n)).ravel()
-            keep = label[x] != label[y]
-            x, y = x[keep], y[keep]
-            keep = may_link(np.minimum(points[x], points[y]).sum(1), sizes[x] + sizes[y])
-            left.append(x[keep])
-            right.append(y[keep])
-    for lo, hi in zip(cut[:-1][size > FANOUT].tolist(), cut[1:][size > FANOUT].tolist()):
+    for lo, hi in zip(cut[:-1].tolist(), cut[1:].tolist()):
         x, y = similar_pairs(points[lo:hi], sizes[lo:hi], label[lo:hi])
-        left.append(x + lo)
-        right.append(y + lo)
+        met = np.zeros(len(x), bool)
+        for i in range(RECENT):  # 0 stands for no key
+            own = recent[lo + x, i]
+            met |= ((own[:, None] == recent[lo + y]) & (own != 0)[:, None]).any(1)
+        left.append(x[~met] + lo)
+        right.append(y[~met] + lo)
     x, y = np.concatenate(left), np.concatenate(right)
     a, b = np.minimum(node[x], node[y]), np.maximum(node[x], node[y])
     pairs = pd.DataFrame({"a": a, "b": b, "x": x, "y": y}).drop_duplicates(["a", "b"])
@@ -364,7 +439,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = write_table(_centers(members).toDF("a", "b"), new_version_path(spark, "set_centers"))
     first = _verified(near, docs, profiles, common)
     merged = connected_components(first, "a", "b").toDF("node", "label")
-    labelled = (members.join(merged, "node", "left")
+    labelled = (members.where("telling").join(merged, "node", "left")
                 .select("key", "node", "n", F.coalesce("label", "node").alias("label")))
     groups = profiles.groupBy("node").agg(F.first("groups").alias("groups"))
     pairs = write_table(_candidates(labelled, groups), new_version_path(spark, "similar_pairs"))
