@@ -31,7 +31,7 @@ CHUNK = 1 << 20
 MIN_REVISIT = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKS = ("page_id long, chunk long, data binary, bytes long, digest string, record_type string, "
-          "refers_to long, complete boolean")
+          "refers_to long, complete boolean, record_id string")
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -117,18 +117,39 @@ def _page(value: str) -> int | None:
     return int(number[1]) if number else None
 
 
+def _sha1(value: str) -> str | None:
+    """The hex form of a digest header in base 32 or hex; None for other digests."""
+    kind, _, text = value.strip().partition(":")
+    if kind.lower() != "sha1" or len(text) not in (32, 40):
+        return None
+    return text.lower() if len(text) == 40 else base64.b32decode(text, casefold=True).hex()
+
+
+def _skip(stream: io.BufferedIOBase, count: int) -> None:
+    while count > 0 and (data := stream.read(min(count, CHUNK))):
+        count -= len(data)
+
+
 def read_records(stream: io.BufferedIOBase, size: int = CHUNK) -> Iterator[tuple]:
-    """The chunk rows of an opened archive, see CHUNKS."""
+    """The chunk rows of an opened archive, see CHUNKS.
+
+    Records other than responses and revisits are passed over.  A payload is
+    checked against its SHA-1 digest where the record states one.
+    """
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue  # the empty lines that end a record
         head = _headers(stream)
         left = int(head["content-length"])
-        stated = base64.b32decode(head["warc-payload-digest"].partition(":")[2]).hex()
-        status = stream.readline()
+        if head["warc-type"] not in ("response", "revisit"):
+            _skip(stream, left)
+            continue
+        stated = _sha1(head.get("warc-payload-digest", ""))
         http = {}
-        left -= len(status)
-        while left > 0:
+        in_http = head.get("content-type", "").startswith("application/http")
+        if in_http and left > 0:
+            left -= len(stream.readline())
+        while in_http and left > 0:
             line = stream.readline()
             left -= len(line)
             if not line.strip():
@@ -137,8 +158,10 @@ def read_records(stream: io.BufferedIOBase, size: int = CHUNK) -> Iterator[tuple
             http[name.strip().lower()] = value.strip()
         page = _page(head["warc-record-id"])
         if head["warc-type"] == "revisit":
-            yield (page, 0, b"", int(http["content-length"]), stated, "revisit",
-                   _page(head["warc-refers-to"]), True)
+            length = http.get("content-length", "")
+            yield (page, 0, b"", int(length) if length.isdecimal() else None, stated, "revisit",
+                   _page(head.get("warc-refers-to", "")), True, head["warc-record-id"])
+            _skip(stream, left)
             continue
         digest, done, chunk = hashlib.sha1(), 0, 0
         while True:
@@ -147,9 +170,10 @@ def read_records(stream: io.BufferedIOBase, size: int = CHUNK) -> Iterator[tuple
             done += len(data)
             digest.update(data)
             last = left <= 0 or not data
-            if last and (left > 0 or digest.hexdigest() != stated):
-                raise ValueError(f"record of page {page} is damaged")
-            yield page, chunk, data, done, digest.copy().hexdigest(), "response", None, last
+            if last and (left > 0 or stated not in (None, digest.hexdigest())):
+                raise ValueError(f"record {head['warc-record-id']} is damaged")
+            yield (page, chunk, data, done, digest.copy().hexdigest(), "response", None, last,
+                   head["warc-record-id"])
             chunk += 1
             if last:
                 break
@@ -158,9 +182,11 @@ def read_records(stream: io.BufferedIOBase, size: int = CHUNK) -> Iterator[tuple
 def read_archives(files: DataFrame) -> DataFrame:
     """The chunk table of archives listed in ``files`` (path).
 
-    page_id and chunk (from 0) name a row; data is the chunk; bytes and
+    record_id and chunk (from 0) name a row; page_id is null in archives that
+    this module did not write; data is the chunk; bytes and
     digest are those of the payload up to here; complete marks the last chunk.
-    A revisit is one row with the full payload's length and digest and no data.
+    A revisit is one row with no data and with the full payload's length and
+    digest, or null where the record doesn't state them.
     """
     columns = [c.split()[0] for c in CHUNKS.split(", ")]
 
@@ -168,7 +194,7 @@ def read_archives(files: DataFrame) -> DataFrame:
         schema = pa.schema([("page_id", pa.int64()), ("chunk", pa.int64()), ("data", pa.binary()),
                             ("bytes", pa.int64()), ("digest", pa.string()),
                             ("record_type", pa.string()), ("refers_to", pa.int64()),
-                            ("complete", pa.bool_())])
+                            ("complete", pa.bool_()), ("record_id", pa.string())])
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 system, at = open_folder(path)

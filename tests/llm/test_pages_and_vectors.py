@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import time
 
 import numpy as np
 
@@ -36,6 +37,38 @@ def test_chunks_carry_running_digests():
     assert all(r[4] == hashlib.sha1(payload[:r[3]]).hexdigest() for r in rows)
 
 
+def test_records_of_other_writers():
+    """A made-up archive as crawlers write it."""
+    def record(kind, body, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *more,
+                f"Content-Length: {len(body)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+    http = "Content-Type: application/http; msgtype=response"
+    stated = hashlib.sha1(b"two\n").hexdigest()
+    archive = (record("warcinfo", b"software: x\r\n")
+               + record("request", b"GET / HTTP/1.1\r\n\r\n", http)
+               + record("response", b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\none", http)
+               + record("response", b"two\n", "Content-Type: text/dns",
+                        f"WARC-Payload-Digest: sha1:{stated}")
+               + record("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", http)
+               + record("metadata", b"WARC/1.0\r\n"))
+    rows = list(warc.read_records(io.BytesIO(archive)))
+    assert [(r[0], r[2], r[5], r[8]) for r in rows] == [
+        (None, b"one", "response", "<urn:uuid:response>"),
+        (None, b"two\n", "response", "<urn:uuid:response>"),
+        (None, b"", "revisit", "<urn:uuid:revisit>")]
+
+
+def test_markup_that_is_never_closed():
+    page = "<p>one <svg/> two<svg width='1' /> three<svg><text>no</text></svg></p><p>four</p>"
+    assert [b.text for b in page_text.blocks(page)] == ["one two three", "four"]
+    begin = time.perf_counter()
+    for text in ("<a ", "<svg ", "<!", "<a '", '<p "<a '):
+        page_text.blocks("<p>one</p>" + text * 100_000)
+    assert time.perf_counter() - begin < 10
+
+
 def test_main_text_of_unseen_pages(spark):
     """Made-up pages; the last has another layout than those the labeller sees."""
     page = ("<html><head><title>T{0}</title><script>var a='</p>';</script></head><body><nav><ul><li>"
