@@ -42,12 +42,17 @@ ASIDE = frozenset("""nav header footer aside form head menu sidebar notice cooki
     advert advertisement promo sponsored comment comments respond related share social breadcrumb
     breadcrumbs newsletter subscribe popup modal button select label dialog widget""".split())
 
+#: What a tag holds after its name.  It ends at a "<" outside quotes, so a tag that is
+#: never closed costs no more than its own length.
+INSIDE = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
+#: Comments, elements without text for readers, tags, declarations.  An svg element may
+#: close itself; the others can't.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>"
+    rf"|<(?!svg\b{INSIDE}(?<=/)>)(script|style|noscript|template|svg|iframe|object)\b{INSIDE}>"
     r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({INSIDE})>"
+    r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 PATH_BINS, WORD_BINS = 512, 1024
