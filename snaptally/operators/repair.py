@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.operators.latest import latest_rows
 from snaptally.operators.normalize import has_geo
 from snaptally.spec import DIM_COLUMNS, FEED_COLUMNS
 
@@ -39,8 +38,14 @@ def lost_rows(rows: DataFrame, survivors: DataFrame) -> DataFrame:
 
 
 def settled_dimension(survivors: DataFrame) -> DataFrame:
-    """One row per precinct: the attributes of its latest surviving row."""
-    return latest_rows(survivors).select(*DIM_COLUMNS)
+    """One row per precinct: the attributes of its latest surviving row.
+
+    A precinct has few sets of attributes, so their latest times are compared
+    instead of all rows.
+    """
+    latest = Window.partitionBy("precinct").orderBy(F.col("ts").desc())
+    return (survivors.groupBy(*DIM_COLUMNS).agg(F.max("ts").alias("ts"))
+            .withColumn("n", F.row_number().over(latest)).where("n = 1").select(*DIM_COLUMNS))
 
 
 REPAIR_FEED_SQL = """
