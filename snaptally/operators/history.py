@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.functions import broadcast_if_small, leader
+from snaptally.functions import broadcast_if_small, leader, rows_with_keys
 from snaptally.operators.latest import pick_latest
 from snaptally.spec import FACT_COLUMNS, FACT_SCHEMA
 
@@ -122,7 +122,8 @@ def correction_impact(before: DataFrame, after: DataFrame) -> DataFrame:
 
     def side(facts: DataFrame, name: str) -> DataFrame:
         keyed = facts.where(F.col("precinct").isNotNull() & F.col("ts").isNotNull())
-        return pick_latest(keyed).select(
+        last = keyed.groupBy("precinct").agg(F.max("ts").alias("ts"))
+        return pick_latest(rows_with_keys(keyed, last)).select(
             "precinct", *[F.col(c).alias(f"{c}_{name}") for c in compared],
             leader().alias(f"leader_{name}"))
 
