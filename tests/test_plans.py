@@ -91,3 +91,15 @@ def test_bucketed_history_needs_no_shuffle_by_precinct(spark):
     for report in (latest.precincts_full_lead, latest.precinct_winner, series.lead_changes):
         assert report(history).exceptAll(report(feed)).count() == 0
         assert report(history).count() == report(feed).count()
+
+
+def test_leaderboard_rows_are_not_shuffled_for_their_offsets(spark):
+    """The offsets are few, so they go to the rows, whatever the planner thinks of their size."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_of(A.snapshot_leaderboard(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
