@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from snaptally.functions import first_failing, outside_count
+from snaptally.functions import distinct_rows, first_failing, ntz, outside_count, rows_not_in
 from snaptally.operators.normalize import has_geo
 from snaptally.operators.series import regressions_of_totals
+from snaptally.plans.output import new_version_path, write_table
 from snaptally.spec import FEED_COLUMNS, FEED_SCHEMA
 from snaptally.streaming.lead_state import CHANGES, NO_COUNT, LeadHistory
 
@@ -118,19 +119,32 @@ def read_quality_gate(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # --------------------------------------------------------------- clean feed
 def clean_feed(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Append clean rows (geo present, first copy only) to the ``clean`` table."""
-    clean = stream.where(has_geo()).dropDuplicates(list(FEED_COLUMNS))
-    writer = (clean.writeStream.format("parquet").outputMode("append")
-              .option("path", paths.table("clean"))
-              .option("checkpointLocation", paths.checkpoint))
+    """Append clean rows (geo present, first copy only) to the ``clean`` table.
+
+    The table is its own state: a trigger adds those of its rows that no
+    earlier trigger wrote.  Copies share their time, so only the part of the
+    table within the trigger's times is looked at, by a hash of each row.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark, table = batch.sparkSession, paths.table("clean")
+        news = distinct_rows(batch.where(has_geo()))
+        held = _read_batches(spark, table, FEED_SCHEMA).where(F.col("batch_id") < batch_id)
+        if not held.isEmpty():
+            news = write_table(news, new_version_path(spark, "stream_news"))
+            first, last = news.agg(F.min("ts"), F.max("ts")).first()
+            within = F.col("ts").isNull()
+            if first is not None:
+                within |= F.col("ts").between(ntz(first), ntz(last))
+            news = rows_not_in(news, held.where(within).select(*FEED_COLUMNS))
+        news.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 
 def read_clean_feed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    try:
-        return spark.read.schema(FEED_SCHEMA).parquet(paths.table("clean"))
-    except AnalysisException:
-        return spark.createDataFrame([], FEED_SCHEMA)
+    return _read_batches(spark, paths.table("clean"), FEED_SCHEMA).select(*FEED_COLUMNS)
 
 
 # --------------------------------------------------- snapshot totals, alerts

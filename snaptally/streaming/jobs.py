@@ -57,7 +57,7 @@ def stream_latest_state(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_clean_feed(spark: SparkSession, base: str) -> DataFrame:
     """The clean feed, built by a streaming dedup."""
-    p = _paths(spark, base, "clean_feed")
+    p = _paths(spark, base, "clean_rows")
     FS.clean_feed(_source(spark, base, p), p)
     return FS.read_clean_feed(spark, p)
 

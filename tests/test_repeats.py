@@ -2,7 +2,7 @@
 
 import pytest
 
-from snaptally.functions import counted_rows, distinct_rows, rows_with_keys, split_repeats
+from snaptally.functions import counted_rows, distinct_rows, rows_not_in, rows_with_keys, split_repeats
 from snaptally.operators.corrections import multiset_mismatch
 
 ROWS = [("a", 1), ("a", 1), ("a", None), ("a", None), (None, 1), ("b", 2), ("b", 3), (None, None)]
@@ -38,6 +38,13 @@ def test_rows_with_keys(spark, rows, max_hashes):
     assert bag(rows_with_keys(rows, keys, max_hashes)) == [("b", 2)]
 
 
+@pytest.mark.parametrize("max_hashes", [0, 100])
+def test_rows_not_in(spark, rows, max_hashes):
+    table = spark.createDataFrame([("a", None), ("b", 2), (None, None), ("c", 1)], "k string, v int")
+    assert bag(rows_not_in(rows.distinct(), table, max_hashes)) == \
+        sorted([("a", 1), (None, 1), ("b", 3)], key=repr)
+
+
 def test_mismatch_counts_copies(spark, rows):
     other = spark.createDataFrame([*ROWS[1:], ("b", 3), ("c", 4)], "k string, v int")
     assert multiset_mismatch(rows, rows, ["k", "v"]).first()["mismatched"] == 0

@@ -55,6 +55,11 @@ def test_stream_clean_feed(spark, arrivals):
     _same(FS.read_clean_feed(spark, paths), normalize.clean_feed(read_feed(spark, data_dir("odd"))))
 
 
+def test_clean_stream_keeps_no_second_copy_of_its_rows(spark, arrivals):
+    paths = _run_in_waves(spark, arrivals[:3], FS.clean_feed)
+    assert not os.path.exists(os.path.join(paths.checkpoint, "state"))
+
+
 def test_stream_totals_and_alerts(spark, arrivals):
     paths = _run_in_waves(spark, arrivals, FS.snapshot_totals)
     feed = read_feed(spark, data_dir("odd"))
