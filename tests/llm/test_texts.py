@@ -101,6 +101,23 @@ def test_jaccard_join_equals_brute_force(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == _brute_components(texts)
 
 
+def test_jaccard_join_keeps_only_what_the_search_needs(spark):
+    """Keys that only copies share are dropped, and count vectors made for the sets asked for."""
+    rng = random.Random(6)
+    alone, near = _words(rng, 80, 10**6), _words(rng, 80, 10**6)
+    texts = [" ".join(t) for t in (alone, alone, near, near, [*near[:-1], "other"])]
+    docs = _docs(spark, texts).select("doc_id", "text")
+    common = spark.sparkContext.broadcast(np.zeros(0, np.uint64))
+    profiles = jaccard_join._profiles(docs, common)
+    node = {r["doc_id"]: r["node"] for r in profiles.collect()}
+    members = jaccard_join._shared_keys(profiles)
+    assert {r["node"] for r in members.collect()} == {node[3], node[5]}
+    vectors = jaccard_join._vectors(members, docs, common).collect()
+    assert sorted(r["node"] for r in vectors) == sorted((node[3], node[5]))
+    assert all(np.frombuffer(r["groups"], np.uint16, jaccard_join.GROUPS).sum() == 76
+               for r in vectors)
+
+
 def test_tree_search_finds_every_pair(monkeypatch):
     rng = np.random.default_rng(4)
     points = rng.poisson(3, (300, jaccard_join.GROUPS)).astype(np.int32)
