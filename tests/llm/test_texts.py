@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -227,6 +228,17 @@ def test_mixing_meets_targets(spark, vocabulary):
     assert {r["doc_id"]: r["n_tokens"] for r in rows} == encoded
 
 
+def test_models_are_fitted_in_tasks(spark, monkeypatch):
+    """The driver gets the models, not the texts; the credentials here are made up."""
+    docs = _docs(spark, ["token = abcdefgh", "some words"] * 10).selectExpr("*", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as quality")
+    for module, name in ((quality, "fit"), (mixing, "fit_classifier"), (secret_spans, "fit")):
+        monkeypatch.setattr(module, name, lambda *_: os.getpid())
+    made = [quality.learn(docs, labels), mixing.learn(docs, "lang", ["en"]),
+            secret_spans.learn(docs)]
+    assert all(made) and os.getpid() not in made
+
+
 def test_empty_tables(spark, vocabulary):
     docs = _docs(spark, ["x"]).limit(0).selectExpr("*", "'en' as lang")
     labels = spark.createDataFrame([], "doc_id long, quality int")
